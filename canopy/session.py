@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a DataFrame as Parquet under the checkpoint root and read it back.
 
-    Used where a plan is iterated (tree levels, folds) so recomputation after a
-    lost executor starts from the checkpoint rather than from the raw scan.
+    Used where a plan is iterated (tree levels, folds): recomputation after a
+    lost executor starts from the written table, not from the raw scan.  A
+    written table, unlike `Dataset.checkpoint`, carries no constraints of the
+    plan that produced it, so iterated plans do not accumulate inferred
+    predicates from level to level.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -46,8 +46,8 @@ def parse_libsvm(lines: DataFrame, num_features: int, key: str = "line_id", line
     feats = F.transform(
         F.sequence(F.lit(1), F.lit(num_features)),
         lambda k: F.coalesce(
-            F.element_at(
-                F.filter("_pairs", lambda p: p["i_txt"].try_cast("int") == k), -1
+            F.try_element_at(
+                F.filter("_pairs", lambda p: p["i_txt"].try_cast("int") == k), F.lit(-1)
             )["v_txt"].try_cast("double"),
             F.lit(0.0),
         ),
