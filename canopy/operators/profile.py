@@ -192,7 +192,7 @@ def census_quality_profile(current: DataFrame) -> DataFrame:
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     numeric_text = F.col("column_name").isin(NUMERIC_TEXT_FIELDS)
     age_bad = (F.col("column_name") == "age") & (
-        (F.col("value").cast("int") < 17) | (F.col("value").cast("int") > 90)
+        (F.col("value").try_cast("int") < 17) | (F.col("value").try_cast("int") > 90)
     )
     invalid = F.when(
         F.col("value").isNotNull() & ((numeric_text & lenient_int("value").isNull()) | age_bad),
