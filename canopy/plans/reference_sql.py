@@ -276,6 +276,98 @@ STREAM_CENSUS_CLEAN_SQL = (
     "(SELECT DISTINCT * FROM census_records)"
 )
 
+_PREFIXES = [("Garantie-du-passage-a-l-echelle_", "volume"),
+             ("Necessite-de-la-distribution-de-l-apprentissage_", "cores"),
+             ("Decisiontree_compare_", "compare")]
+_SWEEP = ",train_time,predict_time,time,dataset_rows,dataset_size_num,dataset_size,number_of_cores"
+_CLOUD = ",time,dataset_rows,dataset_size_num,dataset_size,number_of_cores"
+_CMP = (",dataset_size_num,dataset_size,pyspark_time,pyspark_train_time,pyspark_predict_time,"
+        "sklearn_time,sklearn_train_time,sklearn_predict_time")
+_EXPERIMENT = "CASE " + " ".join(f"WHEN starts_with(file_name, '{p}') THEN '{e}'" for p, e in _PREFIXES) + " END"
+_ENVIRONMENT = "CASE " + " ".join(
+    f"WHEN starts_with(file_name, '{p}') THEN split_part(substr(file_name, {len(p) + 1}), '_', 1)"
+    for p, _ in _PREFIXES) + " END"
+RESULT_LINES = (
+    "(SELECT d.file_name, d.line_no, string_split(d.t, ',') AS v, string_split(h.header, ',') AS names, h.header, "
+    f"{_EXPERIMENT.replace('file_name', 'd.file_name')} AS experiment, "
+    f"{_ENVIRONMENT.replace('file_name', 'd.file_name')} AS environment "
+    "FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM result_files WHERE line_no > 1) d "
+    "JOIN (SELECT file_name, regexp_replace(line, '\\r$', '') AS header FROM result_files WHERE line_no = 1) h "
+    "USING (file_name) WHERE trim(d.t, ' ') <> '')"
+)
+
+
+def _num(name: str) -> str:
+    return f"TRY_CAST(trim(v[list_position(names, '{name}')], ' ') AS DOUBLE)"
+
+
+_ROW_INDEX = "CAST(TRY_CAST(trim(v[1], ' ') AS DOUBLE) AS INTEGER)"
+_KNOWN = (f"((experiment IN ('volume', 'cores') AND header IN ('{_SWEEP}', '{_CLOUD}')) "
+          f"OR (experiment = 'compare' AND header = '{_CMP}'))")
+RESULT_FILES_LOAD_SQL = (
+    f"SELECT file_name, {_ROW_INDEX} AS row_index, 'pyspark' AS trainer, experiment, environment, "
+    f"CAST({_num('number_of_cores')} AS INTEGER) AS number_of_cores, "
+    f"CAST({_num('dataset_size_num')} AS INTEGER) AS dataset_size_num, "
+    f"CAST({_num('dataset_rows')} AS BIGINT) AS dataset_rows, CAST({_num('dataset_size')} AS BIGINT) AS dataset_size, "
+    f"{_num('train_time')} AS train_time, {_num('predict_time')} AS predict_time, {_num('time')} AS time "
+    f"FROM {RESULT_LINES} WHERE {_KNOWN} AND experiment <> 'compare' UNION ALL "
+    f"SELECT file_name, {_ROW_INDEX}, t.trainer, experiment, environment, "
+    "TRY_CAST(regexp_extract(file_name, '_([0-9]+)_CORES', 1) AS INTEGER), "
+    f"CAST({_num('dataset_size_num')} AS INTEGER), NULL::BIGINT, CAST({_num('dataset_size')} AS BIGINT), "
+    "CASE WHEN t.trainer = 'pyspark' THEN " + _num("pyspark_train_time") + " ELSE " + _num("sklearn_train_time")
+    + " END, CASE WHEN t.trainer = 'pyspark' THEN " + _num("pyspark_predict_time") + " ELSE "
+    + _num("sklearn_predict_time") + " END, CASE WHEN t.trainer = 'pyspark' THEN " + _num("pyspark_time")
+    + " ELSE " + _num("sklearn_time") + f" END FROM {RESULT_LINES}, (VALUES ('pyspark'), ('sklearn')) t(trainer) "
+    f"WHERE {_KNOWN} AND experiment = 'compare'"
+)
+READ_CSV_INFERRED_SQL = (
+    f"SELECT file_name, {_ROW_INDEX} AS row_index, {_num('train_time')} AS train_time, "
+    f"CAST({_num('predict_time')} AS INTEGER) AS predict_time, {_num('time')} AS time, "
+    f"CAST({_num('dataset_rows')} AS BIGINT) AS dataset_rows, CAST({_num('dataset_size_num')} AS INTEGER) "
+    f"AS dataset_size_num, CAST({_num('dataset_size')} AS BIGINT) AS dataset_size, "
+    f"CAST({_num('number_of_cores')} AS INTEGER) AS number_of_cores FROM {RESULT_LINES} WHERE header = '{_SWEEP}'"
+)
+
+
+def _r(x: str, d: int = 2) -> str:
+    return f"round_even(({x}) * {10 ** d}.0, 0) / {10 ** d}.0"
+
+
+CORE_SCALING_REPORT_SQL = (
+    f"WITH r AS (SELECT file_name, {_ROW_INDEX} AS row_index, CAST({_num('number_of_cores')} AS INTEGER) AS cores, "
+    f"{_num('dataset_size')} AS size, CASE WHEN list_contains(names, 'train_time') THEN {_num('train_time')} "
+    f"ELSE {_num('time')} END AS tt FROM {RESULT_LINES} WHERE starts_with(file_name, '{_PREFIXES[1][0]}')), "
+    "b AS (SELECT file_name, arg_min(tt, (cores, row_index)) AS bt FROM r GROUP BY 1) "
+    f"SELECT file_name, cores AS number_of_cores, {_r('size / 100000000.0')} AS size_1e8, {_r('tt')} AS train_time, "
+    f"{_r('CASE WHEN bt <> 0 AND tt <> 0 THEN bt / tt END')} AS speedup FROM r JOIN b USING (file_name)"
+)
+VOLUME_SCALING_REPORT_SQL = (
+    f"WITH r AS (SELECT file_name, {_ROW_INDEX} AS row_index, CAST({_num('dataset_size_num')} AS INTEGER) AS k, "
+    f"{_num('dataset_size')} AS size, {_num('train_time')} AS tt FROM {RESULT_LINES} "
+    f"WHERE starts_with(file_name, '{_PREFIXES[0][0]}')), "
+    "b AS (SELECT file_name, arg_min(size, (k, row_index)) AS bs, arg_min(tt, (k, row_index)) AS bt FROM r GROUP BY 1), "
+    "s AS (SELECT *, CASE WHEN bs <> 0 THEN size / bs END AS fs, CASE WHEN bt <> 0 THEN tt / bt END AS ft "
+    "FROM r JOIN b USING (file_name)) "
+    f"SELECT file_name, row_index, k AS dataset_size_num, {_r('size / 100000000.0')} AS size_1e8, "
+    f"{_r('tt')} AS train_time, {_r('fs')} AS sf_dataset_size, {_r('ft')} AS sf_train_time, "
+    f"{_r('fs - ft')} AS sf_difference FROM s"
+)
+
+_CMP_POINTS = " UNION ALL ".join(
+    f"SELECT file_name, '{m}' AS metric, {_r(_num('dataset_size') + ' / 100000000.0', 4)} AS x, "
+    f"{_r(_num('pyspark_' + m), 4)} AS a, {_r(_num('sklearn_' + m), 4)} AS b FROM {RESULT_LINES} "
+    f"WHERE starts_with(file_name, '{_PREFIXES[2][0]}')"
+    for m in ("train_time", "time")
+)
+TRAINER_COMPARISON_REPORT_SQL = (
+    f"WITH p AS (SELECT * FROM ({_CMP_POINTS}) WHERE x IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL), "
+    "s AS (SELECT file_name, metric, x AS x1, a AS a1, a - b AS d1, lag(x) OVER w AS x0, lag(a) OVER w AS a0, "
+    "lag(a - b) OVER w AS d0 FROM p WINDOW w AS (PARTITION BY file_name, metric ORDER BY x)) "
+    "SELECT file_name, metric, x0 + d0 / (d0 - d1) * (x1 - x0) AS crossing_x, a0 + d0 / (d0 - d1) * (a1 - a0) "
+    "AS crossing_y FROM s WHERE d0 <> 0 AND d1 <> 0 AND sign(d0) <> sign(d1) "
+    "UNION ALL SELECT file_name, metric, x1, a1 FROM s WHERE d1 = 0"
+)
+
 ORACLE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
     "cast_ints": CAST_INTS_SQL,
@@ -322,4 +414,9 @@ ORACLE_SQL = {
     "write_csv": WRITE_CSV_SQL,
     "stream_census_clean": STREAM_CENSUS_CLEAN_SQL,
     "stream_census_upsert": LATEST_VERSIONS_SQL,
+    "result_files_load": RESULT_FILES_LOAD_SQL,
+    "read_csv_inferred": READ_CSV_INFERRED_SQL,
+    "core_scaling_report": CORE_SCALING_REPORT_SQL,
+    "volume_scaling_report": VOLUME_SCALING_REPORT_SQL,
+    "trainer_comparison_report": TRAINER_COMPARISON_REPORT_SQL,
 }
