@@ -368,6 +368,57 @@ TRAINER_COMPARISON_REPORT_SQL = (
     "UNION ALL SELECT file_name, metric, x1, a1 FROM s WHERE d1 = 0"
 )
 
+
+def _entropy(p: str, n: str) -> str:
+    q = f"({p})::DOUBLE / ({n})"
+    return f"(CASE WHEN ({n}) = 0 OR {q} <= 0 OR {q} >= 1 THEN 0.0 ELSE -({q} * log2({q}) + (1 - {q}) * log2(1 - {q})) END)"
+
+
+def exact_tree_sql(max_depth: int = 5, min_split: int = 2) -> tuple[str, str]:
+    """(node table, scored rows) of the exact entropy tree, one CTE step per level."""
+    feats = ", ".join(f"{f}::DOUBLE AS f{i}" for i, f in enumerate(FEATURES))
+    ctes = [f"a0 AS (SELECT record_id, label AS y, {feats}, 1::BIGINT AS node FROM {NUMERIC} WHERE "
+            + " AND ".join(f"{f} IS NOT NULL" for f in FEATURES) + ")"]
+    value_of = "CASE n.fidx " + " ".join(f"WHEN {i} THEN a.f{i}" for i in range(len(FEATURES))) + " END"
+    names = "CASE fidx " + " ".join(f"WHEN {i} THEN '{f}'" for i, f in enumerate(FEATURES)) + " END"
+    for d in range(max_depth + 1):
+        long = " UNION ALL ".join(f"SELECT node, {i} AS fidx, f{i} AS value, y FROM a{d}" for i in range(len(FEATURES)))
+        gain = (f"round({_entropy('P', 'N')} - (ln::DOUBLE / N * {_entropy('lp', 'ln')} + (N - ln)::DOUBLE / N * "
+                f"{_entropy('P - lp', 'N - ln')}), 12)")
+        ctes.append(
+            f"c{d} AS (SELECT node, fidx, value, sum(n) OVER (PARTITION BY node, fidx ORDER BY value ROWS BETWEEN "
+            "UNBOUNDED PRECEDING AND CURRENT ROW) AS ln, sum(p) OVER (PARTITION BY node, fidx ORDER BY value ROWS "
+            "BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp, sum(n) OVER (PARTITION BY node, fidx) AS N, "
+            "sum(p) OVER (PARTITION BY node, fidx) AS P, lead(value) OVER (PARTITION BY node, fidx ORDER BY value) "
+            f"AS nxt FROM (SELECT node, fidx, value, count(*) AS n, sum(y) AS p FROM ({long}) GROUP BY 1, 2, 3))")
+        ctes.append(
+            f"b{d} AS (SELECT node, fidx, thr FROM (SELECT node, fidx, (value + nxt) / 2 AS thr, {gain} AS gain, "
+            f"row_number() OVER (PARTITION BY node ORDER BY {gain} DESC, fidx, (value + nxt) / 2) AS rk FROM c{d} "
+            f"WHERE nxt IS NOT NULL) WHERE rk = 1 AND gain > 0)")
+        can = f"{d} < {max_depth} AND t.N >= {min_split}"
+        ctes.append(
+            f"n{d} AS (SELECT t.node, {d} AS depth, CASE WHEN {can} THEN b.fidx END AS fidx, CASE WHEN {can} THEN "
+            f"b.thr END AS thr, t.N AS rows, t.P AS positives FROM (SELECT node, max(N) AS N, max(P) AS P FROM c{d} "
+            f"WHERE fidx = 0 GROUP BY 1) t LEFT JOIN b{d} b USING (node))")
+        if d < max_depth:
+            ctes.append(
+                f"a{d + 1} AS (SELECT a.record_id, a.y, {', '.join(f'a.f{i}' for i in range(len(FEATURES)))}, "
+                f"2 * a.node + CASE WHEN {value_of} > n.thr THEN 1 ELSE 0 END AS node FROM a{d} a JOIN n{d} n "
+                "ON a.node = n.node WHERE n.fidx IS NOT NULL)")
+    nodes = " UNION ALL ".join(f"SELECT * FROM n{d}" for d in range(max_depth + 1))
+    head = "WITH " + ",\n".join(ctes) + f", nodes AS ({nodes}) "
+    node_sql = (head + f"SELECT node AS node_id, depth, {names} AS feature, thr AS threshold, rows::BIGINT AS rows, "
+                "positives::BIGINT AS positives, CASE WHEN 2 * positives > rows THEN 1 ELSE 0 END AS prediction "
+                "FROM nodes")
+    scored = " UNION ALL ".join(
+        f"SELECT a.record_id, a.y AS label, CASE WHEN 2 * n.positives > n.rows THEN 1 ELSE 0 END AS prediction, "
+        f"n.positives::DOUBLE / n.rows AS probability FROM a{d} a JOIN n{d} n ON a.node = n.node WHERE n.fidx IS NULL"
+        for d in range(max_depth + 1))
+    return node_sql, head + scored
+
+
+TRAIN_TREE_EXACT_SQL, PREDICT_SQL = exact_tree_sql(5, 2)
+
 ORACLE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
     "cast_ints": CAST_INTS_SQL,
@@ -419,4 +470,6 @@ ORACLE_SQL = {
     "core_scaling_report": CORE_SCALING_REPORT_SQL,
     "volume_scaling_report": VOLUME_SCALING_REPORT_SQL,
     "trainer_comparison_report": TRAINER_COMPARISON_REPORT_SQL,
+    "train_tree_exact": TRAIN_TREE_EXACT_SQL,
+    "predict": PREDICT_SQL,
 }
