@@ -406,7 +406,9 @@ def exact_tree_sql(max_depth: int = 5, min_split: int = 2) -> tuple[str, str]:
                 f"2 * a.node + CASE WHEN {value_of} > n.thr THEN 1 ELSE 0 END AS node FROM a{d} a JOIN n{d} n "
                 "ON a.node = n.node WHERE n.fidx IS NOT NULL)")
     nodes = " UNION ALL ".join(f"SELECT * FROM n{d}" for d in range(max_depth + 1))
-    head = "WITH " + ",\n".join(ctes) + f", nodes AS ({nodes}) "
+    ctes.append(f"nodes AS ({nodes})")
+    ctes += _routing_ctes(max_depth, value_of)
+    head = "WITH " + ",\n".join(ctes) + " "
     node_sql = (head + f"SELECT node AS node_id, depth, {names} AS feature, thr AS threshold, rows::BIGINT AS rows, "
                 "positives::BIGINT AS positives, CASE WHEN 2 * positives > rows THEN 1 ELSE 0 END AS prediction "
                 "FROM nodes")
@@ -417,7 +419,40 @@ def exact_tree_sql(max_depth: int = 5, min_split: int = 2) -> tuple[str, str]:
     return node_sql, head + scored
 
 
+def _routing_ctes(max_depth: int, value_of: str) -> list[str]:
+    """Route every distinct delivery with complete features through the levels n0..n<max_depth>."""
+    feats = ", ".join(f"{_int(f) if f in NUMERIC_TEXT_FIELDS else f}::DOUBLE AS f{i}" for i, f in enumerate(FEATURES))
+    out = [f"r0 AS (SELECT * FROM (SELECT DISTINCT record_id, ingested_at, {feats}, 1::BIGINT AS node FROM "
+           "census_records) WHERE " + " AND ".join(f"f{i} IS NOT NULL" for i in range(len(FEATURES))) + ")"]
+    for d in range(max_depth):
+        out.append(
+            f"r{d + 1} AS (SELECT a.record_id, a.ingested_at, {', '.join(f'a.f{i}' for i in range(len(FEATURES)))}, "
+            f"2 * a.node + CASE WHEN {value_of} > n.thr THEN 1 ELSE 0 END AS node FROM r{d} a JOIN n{d} n "
+            "ON a.node = n.node WHERE n.fidx IS NOT NULL)")
+    return out
+
+
+def _stream_scores_sql(max_depth: int = 5) -> str:
+    head = exact_tree_sql(max_depth, 2)[1].split(" SELECT a.record_id, a.y AS label")[0]
+    return head + " " + " UNION ALL ".join(
+        f"SELECT a.record_id, a.ingested_at, CASE WHEN 2 * n.positives > n.rows THEN 1 ELSE 0 END AS prediction, "
+        f"n.positives::DOUBLE / n.rows AS probability FROM r{d} a JOIN n{d} n ON a.node = n.node "
+        "WHERE n.fidx IS NULL" for d in range(max_depth + 1))
+
+
+def _error_by_depth_sql(max_depth: int = 10) -> str:
+    head = exact_tree_sql(max_depth, 2)[1].split(" SELECT a.record_id, a.y AS label")[0]
+    wrong = "CASE WHEN 2 * positives > rows THEN rows - positives ELSE positives END"
+    return head + (
+        f" SELECT d::INTEGER AS depth, count(*)::BIGINT AS nodes, count(*) FILTER (WHERE fidx IS NULL OR depth = d)"
+        f"::BIGINT AS leaves, sum(CASE WHEN fidx IS NULL OR depth = d THEN {wrong} ELSE 0 END)::DOUBLE / "
+        f"(SELECT rows FROM n0) AS training_error FROM nodes, range(0, {max_depth + 1}) t(d) WHERE depth <= d "
+        "GROUP BY d")
+
+
 TRAIN_TREE_EXACT_SQL, PREDICT_SQL = exact_tree_sql(5, 2)
+STREAM_SCORE_CENSUS_SQL = _stream_scores_sql(5)
+TRAINING_ERROR_BY_DEPTH_SQL = _error_by_depth_sql(10)
 
 ORACLE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
@@ -472,4 +507,6 @@ ORACLE_SQL = {
     "trainer_comparison_report": TRAINER_COMPARISON_REPORT_SQL,
     "train_tree_exact": TRAIN_TREE_EXACT_SQL,
     "predict": PREDICT_SQL,
+    "stream_score_census": STREAM_SCORE_CENSUS_SQL,
+    "training_error_by_depth": TRAINING_ERROR_BY_DEPTH_SQL,
 }
