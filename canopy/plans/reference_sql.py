@@ -454,6 +454,12 @@ TRAIN_TREE_EXACT_SQL, PREDICT_SQL = exact_tree_sql(5, 2)
 STREAM_SCORE_CENSUS_SQL = _stream_scores_sql(5)
 TRAINING_ERROR_BY_DEPTH_SQL = _error_by_depth_sql(10)
 
+WRITE_REPLICATED_SQL = (
+    "SELECT f.factor::INTEGER AS factor, (f.factor * b.n)::BIGINT AS rows_written, (f.factor * b.p)::BIGINT "
+    "AS positives FROM (SELECT DISTINCT factor FROM replication_plan WHERE environment = 'LOCAL' AND factor >= 1) f, "
+    f"(SELECT count(*) AS n, sum(label) AS p FROM {NUMERIC}) b"
+)
+
 ORACLE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
     "cast_ints": CAST_INTS_SQL,
@@ -509,4 +515,5 @@ ORACLE_SQL = {
     "predict": PREDICT_SQL,
     "stream_score_census": STREAM_SCORE_CENSUS_SQL,
     "training_error_by_depth": TRAINING_ERROR_BY_DEPTH_SQL,
+    "write_replicated": WRITE_REPLICATED_SQL,
 }
