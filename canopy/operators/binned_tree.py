@@ -2,7 +2,7 @@
 
 `DecisionTreeClassifier` bins each continuous feature into at most `maxBins`
 candidate thresholds from a sample, then aggregates class statistics per
-node and bin on the executors, one pass per level.  Defaults follow the survey
+node and bin on the executors, one pass per level.  Defaults follow the census
 workload: entropy, depth 5, 42 bins (Spark's own are gini and 32).
 
 The node table is read from the model's saved data (Parquet), the format

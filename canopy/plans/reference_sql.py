@@ -460,7 +460,7 @@ WRITE_REPLICATED_SQL = (
     f"(SELECT count(*) AS n, sum(label) AS p FROM {NUMERIC}) b"
 )
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
     "cast_ints": CAST_INTS_SQL,
     "trim_strings": TRIM_STRINGS_SQL,
