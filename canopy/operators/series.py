@@ -20,6 +20,13 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["run_id"])
 
 
+def rename_columns(df: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+    """Pick `columns` and rename them by position to `names` (a report projection)."""
+    if len(columns) != len(names):
+        raise ValueError("columns and names must have the same length")
+    return df.select(*[F.col(f"`{c}`") for c in columns]).toDF(*names)
+
+
 def derive_columns(runs: DataFrame) -> DataFrame:
     """size_1e8, time_minutes, other_time and rows_per_second; /0 gives NULL."""
     return runs.select(

@@ -460,6 +460,9 @@ WRITE_REPLICATED_SQL = (
     f"(SELECT count(*) AS n, sum(label) AS p FROM {NUMERIC}) b"
 )
 
+RENAME_COLUMNS_SQL = ("SELECT run_id AS run, number_of_cores AS cores, train_time AS training_seconds, "
+                      f"dataset_size AS dataset_bytes FROM {RUNS} WHERE experiment = 'cores'")
+
 REFERENCE_SQL = {
     "binarize_label": BINARIZE_LABEL_SQL,
     "cast_ints": CAST_INTS_SQL,
@@ -516,4 +519,5 @@ REFERENCE_SQL = {
     "stream_score_census": STREAM_SCORE_CENSUS_SQL,
     "training_error_by_depth": TRAINING_ERROR_BY_DEPTH_SQL,
     "write_replicated": WRITE_REPLICATED_SQL,
+    "rename_columns": RENAME_COLUMNS_SQL,
 }
