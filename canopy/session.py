@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +57,30 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class WorkTables:
+    """Intermediate Parquet tables of one job, in a fresh folder under the checkpoint root.
+
+    A written table survives the loss of an executor and cuts lineage.  `drop`
+    deletes the folder, and with it only what this object wrote; call it once
+    nothing that is still to be computed reads the tables.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = new_work_path(spark, name)
+        self._count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a DataFrame and return it as read from storage."""
+        self._count += 1
+        path = f"{self._root}/{self._count}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Delete every table that this object wrote."""
+        jvm = self._spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._root)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
