@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import chat, fingerprints, language, line_quality, mixing, near_copies, pieces, secret_scan, top_k
+from canopy.llm import chat, fingerprints, language, line_quality, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
 from canopy.session import read_table
 
 
@@ -118,3 +118,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     docs = fingerprints.fingerprint(docs, digests).drop(*digests)
     docs = fingerprints.likeness(docs, "fingerprint", "edited_fingerprint", "near_edited")
     return fingerprints.likeness(docs, "fingerprint", "next_fingerprint", "near_next").drop("next_fingerprint")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or its own text, had before."""
+    return repeated_units.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
