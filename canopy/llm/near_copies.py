@@ -33,6 +33,7 @@ UNIT = float(1 << 40)  # random values are whole multiples of 1 / UNIT
 BASE = 1.001  # of the exponential scale
 DOUBT = 12.0  # log likelihood ratio from which an overlap at the threshold is ruled out
 ROUNDS = 2
+BROADCAST_IDS = 2_000_000  # 16 MB; with more, the texts are shuffled to the ids
 TILE_ROWS = 256
 TILE_SHINGLES = 16_384
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -220,8 +221,9 @@ def group(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_
     others = sketches.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("sketch").alias("other_sketch"))
     pairs = tables.keep(pairs.join(sketches, "id").join(others, "other").select("id", "other", judge("sketch", "other_sketch", "n", "other_n").alias("j")))
     pairs = pairs.select("id", "other", "j.*")
-    near = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = tables.keep(docs.join(near, "id", "left_semi"))
+    near = tables.keep(pairs.select("id").union(pairs.select("other")).distinct())
+    few = near.count() <= BROADCAST_IDS
+    texts = tables.keep(docs.join(F.broadcast(near) if few else near, "id", "left_semi"))
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
