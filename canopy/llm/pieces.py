@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
+from array import array
 from collections.abc import Sequence
 from itertools import chain
 
@@ -30,7 +31,8 @@ from canopy.llm.batches import slices
 
 SPACE = "▁"
 TWO_SPACES = SPACE * 2
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
+CACHED_PAIRS = 1_000_000
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -60,8 +62,8 @@ class PieceCoder:
         self._chunk = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self._build_automaton([piece for piece in self._ids if self.merge(piece) == [piece]])
         self._fits: dict[int, bool] = {}
-        self._chunks: dict[str, tuple[int, ...]] = {}  # two generations: what the older one still serves moves to the newer
-        self._older: dict[str, tuple[int, ...]] = {}
+        self._chunks: dict[str, bytes] = {}  # two generations: what the older one still serves moves to the newer
+        self._older: dict[str, bytes] = {}
 
     def __reduce__(self):
         return PieceCoder, (self._model,)
@@ -117,15 +119,15 @@ class PieceCoder:
     def _spell(self, part: str) -> list[int]:
         return [self._ids[part]] if part in self._ids else [self._byte_ids[byte] for byte in part.encode()]
 
-    def _encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        """Ids of chunks, best given in sorted order."""
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks, packed as 32-bit numbers; the chunks are best given in sorted order."""
         fits, base, ends, step = self._fits, len(self._pieces), self._ends, self._step
         last, found = "", []
         # State, last token (-1: none, or an unknown character) and its length for each prefix of the last chunk.
         states, tokens, sizes = [0], [-1], [1]
         for chunk in chunks:
             if chunk.startswith(TWO_SPACES):  # pieces of several spaces share one score: their order depends on the place
-                found.append(tuple(i for part in self.merge(chunk) for i in self._spell(part)))
+                found.append(array("i", [i for part in self.merge(chunk) for i in self._spell(part)]).tobytes())
                 continue
             shared = 0
             for a, b in zip(last, chunk, strict=False):
@@ -157,12 +159,14 @@ class PieceCoder:
                 else:
                     ids += [self._byte_ids[byte] for byte in reversed(chunk[at - 1].encode())]
                 at -= sizes[at]
-            found.append(tuple(reversed(ids)))
+            found.append(array("i", ids[::-1]).tobytes())
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts, without begin and end ids."""
         split = [self._chunk.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        if len(self._fits) >= CACHED_PAIRS:
+            self._fits.clear()
         if len(self._chunks) >= CACHED_CHUNKS:
             self._older, self._chunks = self._chunks, {}
         known, older, new = self._chunks, self._older, []
@@ -173,7 +177,7 @@ class PieceCoder:
                 new.append(chunk)
         new.sort()
         known.update(zip(new, self._encode_chunks(new), strict=True))
-        return [list(chain.from_iterable(map(known.__getitem__, chunks))) for chunks in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype=np.int32) for chunks in split]
 
     def decode(self, ids: Sequence[int]) -> str:
         """Text of token ids; control ids have none, and each byte that is not valid UTF-8 becomes U+FFFD."""
@@ -199,7 +203,7 @@ def encode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids")
     def to_ids(texts: pd.Series) -> pd.Series:
         texts = [text or "" for text in texts]
         ids = [x for a, b in slices(texts) for x in coder.value.encode(texts[a:b])]
-        return pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object)
+        return pd.Series(ids, dtype=object)
 
     return df.withColumn(ids, to_ids.asNondeterministic()(text))  # so marked, it runs once for all uses of the ids
 
