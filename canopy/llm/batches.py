@@ -37,13 +37,13 @@ def text_function(function: Callable[..., dict], schema: str, limit: int = SLICE
     """
 
     @F.pandas_udf(schema)
-    def apply(*columns: pd.Series) -> pd.DataFrame:
-        columns = [["" if x is None else x for x in column] for column in columns]
-        largest = max(columns, key=lambda texts: sum(map(len, texts)))
-        parts = [pd.DataFrame(function(*(column[a:b] for column in columns))) for a, b in slices(largest, limit)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(function(*columns))
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = [["" if x is None else x for x in batch[name]] for name in batch]
+            for a, b in slices(max(columns, key=lambda texts: sum(map(len, texts))), limit):
+                yield pd.DataFrame(function(*(column[a:b] for column in columns)))
 
-    return apply
+    return lambda *columns: apply(F.struct(*(F.col(c).alias(f"text{i}") if isinstance(c, str) else c.alias(f"text{i}") for i, c in enumerate(columns))))
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.batches import slices
+from canopy.llm.batches import text_function
 
 SPACE = "▁"
 TWO_SPACES = SPACE * 2
@@ -192,20 +192,21 @@ def read_model(df: DataFrame, model_path: str):
         return df.sparkSession.sparkContext.broadcast(PieceCoder(file.read()))
 
 
-def encode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of each text as an array of ints.
 
-    A null or empty text has no ids.  A column already named `ids` is replaced.
+    With `decoded`, also add under that name the text that the ids stand for, as
+    a check in the same pass.  A null or empty text has no ids.  Columns already
+    named like a new one are replaced.
     """
     coder = read_model(df, model_path)
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
-        texts = [text or "" for text in texts]
-        ids = [x for a, b in slices(texts) for x in coder.value.encode(texts[a:b])]
-        return pd.Series(ids, dtype=object)
+    def to_ids(texts: list[str]) -> dict:
+        found = coder.value.encode(texts)
+        return {"ids": found} | ({"decoded": [coder.value.decode(x.tolist()) for x in found]} if decoded else {})
 
-    return df.withColumn(ids, to_ids.asNondeterministic()(text))  # so marked, it runs once for all uses of the ids
+    coded = text_function(to_ids, "ids array<int>" + ", decoded string" * bool(decoded))(text)
+    return df.withColumns({ids: coded["ids"]} | ({decoded: coded["decoded"]} if decoded else {}))
 
 
 def decode(df: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -35,7 +35,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = pieces.decode(pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    docs = pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model, decoded="decoded")
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
