@@ -21,6 +21,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_date(timestamp: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(timestamp)) / 86_400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def trim_spaces(c: str | Column) -> Column:
     """Remove leading and trailing U+0020 spaces only (tabs, NBSP stay)."""
     return F.trim(_col(c))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.clean import binary_label, lenient_int, trim_spaces
+from canopy.functions.clean import binary_label, lenient_int, trim_spaces, utc_date
 from canopy.sources.census import (
     CATEGORY_FIELDS,
     NUMERIC_FEATURES,
@@ -137,7 +137,7 @@ def census_office_summary(current: DataFrame, positive: str = POSITIVE_CLASS) ->
 
 def weekly_class_share(current: DataFrame, positive: str = POSITIVE_CLASS) -> DataFrame:
     """Per office and collection week (Monday, UTC): records and positive share."""
-    week = F.date_trunc("week", F.col("collected_at")).cast("date")
+    week = F.trunc(utc_date("collected_at"), "week")
     return (
         current.groupBy("office_id", week.alias("week"))
         .agg(

@@ -95,8 +95,8 @@ def stratified_kfold(df: DataFrame, label: str = "label", k: int = 5, seed: int
     """Add `fold`: within each label, rank in seeded order, fold = rank mod k.
 
     The global rank per label is (rows in earlier hash buckets) + (rank inside
-    the bucket).  The bucket offset table has at most labels x 2^16 rows and is
-    broadcast; the per-bucket windows spread over many tasks.
+    the bucket).  The bucket offset table has at most labels x 2^16 rows; the
+    per-bucket windows spread over many tasks.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -106,7 +106,8 @@ def stratified_kfold(df: DataFrame, label: str = "label", k: int = 5, seed: int
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     order = Window.partitionBy(label, "_b").orderBy("_h", *keys)
-    ranked = h.join(F.broadcast(offsets), [label, "_b"]).withColumn(
-        "_rank", F.col("_off") + F.row_number().over(order) - 1
-    )
-    return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_h", "_b", "_off", "_rank")
+    offsets = offsets.select(F.col(label).alias("_label"), F.col("_b").alias("_ob"), "_off")
+    same = F.col(label).eqNullSafe(F.col("_label")) & (F.col("_b") == F.col("_ob"))  # NULL is a label of its own
+    ranked = h.join(offsets, same).withColumn("_rank", F.col("_off") + F.row_number().over(order) - 1)
+    fold = F.pmod(F.col("_rank"), F.lit(k)).cast("int")
+    return ranked.withColumn("fold", fold).drop("_h", "_b", "_label", "_ob", "_off", "_rank")

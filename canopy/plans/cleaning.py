@@ -145,7 +145,7 @@ DEFAULT_DROPPED = ["label", "office_id", "collected_at", "ingested_at"]
 
 
 def drop_columns(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
-    return profile.drop_columns(census.read_census_records(spark, folder), names or DEFAULT_DROPPED)
+    return profile.drop_columns(census.read_census_records(spark, folder), DEFAULT_DROPPED if names is None else names)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

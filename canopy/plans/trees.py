@@ -31,9 +31,13 @@ def training_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Give a small input at least one partition per task slot before training."""
-    slots = task_slots(spark)
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    """Put records in a fixed order in a fixed number of partitions.
+
+    The trainer draws its sample for bin edges per partition, so the tree would
+    otherwise depend on the cluster.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, "record_id").sortWithinPartitions("record_id")
 
 
 def with_probability(scored: DataFrame) -> DataFrame:
@@ -66,6 +70,23 @@ def train_tree(spark: SparkSession, folder: str, impurity: str = "entropy", max_
     )
 
 
+def score_new_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score newly received survey lines with a binned tree that was saved and read back.
+
+    The tree is trained on all clean current records.  Lines without all six
+    numeric features get no score.  Predictions are written as a table, which is
+    returned: file_name, line_no, label, prediction, probability.
+    """
+    path = binned_tree.save_model(fit_binned(spread(training_base(spark, folder), spark)), new_work_path(spark, "binned_tree"))
+    lines = census.clean_census_lines(read_table(spark, folder, "census_lines")).dropna(subset=FEATURES)
+    scored = score_binned(binned_tree.load_model(path), lines).select(
+        "file_name", "line_no", "label", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability"
+    )
+    output = output or new_work_path(spark, "new_file_scores")
+    scored.write.parquet(output)
+    return spark.read.schema(scored.schema).parquet(output)
+
+
 def describe_tree(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Readable tests and leaf classes of the binned tree, sibling leaves merged."""
     base = spread(training_base(spark, folder), spark)
@@ -84,7 +105,7 @@ def describe_tree(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame
 def tree_holdout_evaluation(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Held-out confusion counts, error and curve areas of a 50/50 split entropy tree."""
     base = spread(training_base(spark, folder), spark)
-    split = sampling.random_split(base, (0.5, 0.5), seed)
+    split = sampling.random_split(base, (0.5, 0.5), seed).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_binned(split.where(F.col("side") == "train"), seed=seed)
     scored = score_binned(model, split.where(F.col("side") == "test")).select(
         "label", "prediction", "probability"
@@ -93,6 +114,7 @@ def tree_holdout_evaluation(spark: SparkSession, folder: str, seed: int = 42) ->
     roc = evaluation.area_under_roc(scored, []).collect()[0]["area_under_roc"]
     pr = evaluation.area_under_pr(scored, []).collect()[0]["area_under_pr"]
     scored.unpersist()
+    split.unpersist()
     schema = StructType([StructField(c, LongType()) for c in ("tn", "fp", "fn", "tp")] + [
         StructField(c, DoubleType()) for c in ("test_error", "area_under_roc", "area_under_pr")
     ])
@@ -189,6 +211,8 @@ def train_tree_encoded(spark: SparkSession, folder: str, seed: int = 42) -> Data
     train, test = data.where(F.col("side") == "train"), data.where(F.col("side") == "test")
     out = []
     one_hot = encoding.fit_one_hot(train, census.CATEGORY_FIELDS, trim=False, on_collision="suffix")
+    # Columns by position: a value with a dot in its name cannot name a feature.
+    one_hot.columns = [(field, value, f"indicator_{i}") for i, (field, value, _) in enumerate(one_hot.columns)]
     index = encoding.fit_string_index(train, census.CATEGORY_FIELDS, trim=False)
     encoders = [
         ("one_hot", one_hot.transform, [c for _, _, c in one_hot.columns]),

@@ -63,11 +63,6 @@ def current_records(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(read_census_records(spark, folder))
 
 
-def distinct_deliveries(records: DataFrame) -> DataFrame:
-    """One row per (record_id, ingested_at); exact re-deliveries collapse."""
-    return records.dropDuplicates(["record_id", "ingested_at"])
-
-
 def clean_columns(prefix_cols: list[str] | None = None) -> list:
     """Cleaning projection: label first, then the answer fields in file order."""
     cols = [F.col(c) for c in (prefix_cols or [])]
@@ -109,11 +104,11 @@ def clean_numeric_current(spark: SparkSession, folder: str, drop_nulls: bool = T
 
 
 def _line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Strip one trailing CR, drop blank lines, split on every comma."""
+    """Strip one trailing CR, drop empty lines, split on every comma."""
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     return (
         lines.withColumn("_text", text)
-        .where(F.trim("_text") != "")
+        .where(F.col("_text") != "")
         .withColumn("_parts", F.split("_text", ",", -1))
     )
 
@@ -136,10 +131,11 @@ def bind_census_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFr
 def clean_census_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Parse and clean CSV lines: label first, lenient ints, trimmed categories.
 
-    A field wrapped in double quotes (after trimming) loses the quotes.
+    A field wrapped in double quotes (after trimming) loses the quotes; lines of
+    spaces only are dropped.
     """
     keys = keys if keys is not None else ["file_name", "line_no"]
-    parts = _line_fields(lines)
+    parts = _line_fields(lines).where(F.trim("_text") != "")
     fields = {f: unquote(F.get(F.col("_parts"), i)) for i, f in enumerate(CENSUS_FIELDS)}
     cols = [F.col(k) for k in keys]
     cols.append(binary_label(fields["label"], POSITIVE_CLASS).alias("label"))
@@ -152,9 +148,15 @@ def clean_census_lines(lines: DataFrame, keys: list[str] | None = None) -> DataF
 
 
 def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless census CSV files with the fixed raw schema by position.
+    """Read a folder of headerless census CSV files with the fixed raw schema by position.
 
-    Numbers are kept as text (age excepted) so the lenient rules can be applied
-    afterwards; PERMISSIVE mode pads short rows and drops extra fields.
+    Numbers stay text (age excepted), so the lenient rules can be applied
+    afterwards.  Short rows are padded with NULL and fields beyond the last
+    dropped; an age that is no int is NULL.  Lines that are empty or hold only
+    spaces give no row.  `file_name` is the name of the file, without folders.
     """
-    return spark.read.csv(path, schema=RAW_CSV_SCHEMA, header=False, mode="PERMISSIVE")
+    text = StructType([StructField(f, StringType(), True) for f in CENSUS_FIELDS])
+    files = spark.read.csv(path, schema=text, header=False, mode="PERMISSIVE", quote='"', escape='"')
+    age = F.when(F.col("age").rlike(r"^[+-]?[0-9]+\z"), F.col("age").try_cast("int"))
+    named = F.url_decode(F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("file_name")
+    return files.select(named, age.alias("age"), *CENSUS_FIELDS[1:])

@@ -29,7 +29,7 @@ def parse_libsvm(lines: DataFrame, num_features: int, key: str = "line_id", line
         .withColumn(
             "_pairs",
             F.transform(
-                F.slice(F.col("_tok"), 2, 1 << 20),
+                F.slice(F.col("_tok"), F.lit(2), F.size("_tok")),
                 lambda t: F.struct(
                     F.regexp_extract(t, _PAIR, 1).alias("i_txt"),
                     F.regexp_extract(t, _PAIR, 2).alias("v_txt"),
@@ -42,7 +42,8 @@ def parse_libsvm(lines: DataFrame, num_features: int, key: str = "line_id", line
         index = p["i_txt"].try_cast("int")
         return p["has_colon"] & p["v_txt"].rlike(_DECIMAL) & (index >= 1) & (index <= num_features)
 
-    ok = F.col("_label_txt").rlike(_DECIMAL) & F.forall("_pairs", pair_ok)
+    # An index beyond int range is NULL, and so is its check.
+    ok = F.coalesce(F.col("_label_txt").rlike(_DECIMAL) & F.forall("_pairs", pair_ok), F.lit(False))
     feats = F.transform(
         F.sequence(F.lit(1), F.lit(num_features)),
         lambda k: F.coalesce(

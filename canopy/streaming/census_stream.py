@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from canopy.functions.clean import utc_date
 from canopy.operators import exact_tree
 from canopy.plans.upsert import LatestVersionTable
 from canopy.sources import census
@@ -51,7 +52,7 @@ def append_new(batch: DataFrame, table: str, keys: list[str] = KEYS, day_col: st
             return
         new = batch
         if _exists(spark, table):
-            stored = spark.read.parquet(table).where(F.col(day_col).isin(days)).select(*keys)
+            stored = spark.read.schema(batch.schema).parquet(table).where(F.col(day_col).isin(days)).select(*keys)
             new = batch.join(stored, on=keys, how="left_anti")
         new.write.mode("append").partitionBy(day_col).parquet(table)
     finally:
@@ -61,7 +62,7 @@ def append_new(batch: DataFrame, table: str, keys: list[str] = KEYS, day_col: st
 def _clean_batch(batch: DataFrame) -> DataFrame:
     deduped = batch.where(F.col("record_id").isNotNull()).dropDuplicates(KEYS)
     clean = census.clean_census(deduped, keep=["record_id", "ingested_at", "office_id", "collected_at"])
-    return clean.withColumn("ingest_day", F.to_date("ingested_at"))
+    return clean.withColumn("ingest_day", utc_date("ingested_at"))
 
 
 def start_clean(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -93,7 +94,7 @@ def daily_class_counts(stream: DataFrame, lateness: str = "7 days") -> DataFrame
     return counted.groupBy("office_id", F.window("collected_at", "1 day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(census.binary_label("label", census.POSITIVE_CLASS)).cast("bigint").alias("positives"),
-    ).select("office_id", F.col("window.start").cast("date").alias("day"), "deliveries", "positives")
+    ).select("office_id", utc_date("window.start").alias("day"), "deliveries", "positives")
 
 
 def start_daily_counts(stream: DataFrame, table: str, checkpoint: str, lateness: str = "7 days") -> StreamingQuery:
@@ -112,7 +113,7 @@ def start_scoring(stream: DataFrame, nodes_path: str, table: str, checkpoint: st
         deduped = df.where(F.col("record_id").isNotNull()).dropDuplicates(KEYS)
         numeric = census.numeric_census(deduped, keep=KEYS).dropna(subset=census.NUMERIC_FEATURES)
         scored = exact_tree.score_with_tree(numeric, rows, census.NUMERIC_FEATURES).select(
-            *KEYS, "prediction", "probability", F.to_date("ingested_at").alias("ingest_day")
+            *KEYS, "prediction", "probability", utc_date("ingested_at").alias("ingest_day")
         )
         append_new(scored, table)
 

@@ -150,10 +150,11 @@ def test_census_line_binding(spark):
         ("f", 4, "   "),
     ], "file_name string, line_no long, line string")
     raw = {r["line_no"]: r for r in census.bind_census_lines(lines).collect()}
-    assert set(raw) == {1, 2, 3}
+    assert set(raw) == {1, 2, 3, 4}  # a line of spaces is a row
     assert raw[1]["workclass"] == ' "Private"' and raw[1]["label"] == " >50K"
     assert raw[2]["education"] is None and raw[3]["label"] == "15"
     clean = {r["line_no"]: r for r in census.clean_census_lines(lines).collect()}
+    assert set(clean) == {1, 2, 3}
     assert clean[1]["workclass"] == "Private" and clean[1]["label"] == 1 and clean[1]["fnlwgt"] == 120500
 
 
