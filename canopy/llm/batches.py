@@ -43,7 +43,12 @@ def text_function(function: Callable[..., dict], schema: str, limit: int = SLICE
             for a, b in slices(max(columns, key=lambda texts: sum(map(len, texts))), limit):
                 yield pd.DataFrame(function(*(column[a:b] for column in columns)))
 
-    return lambda *columns: apply(F.struct(*(F.col(c).alias(f"text{i}") if isinstance(c, str) else c.alias(f"text{i}") for i, c in enumerate(columns))))
+    once = apply.asNondeterministic()  # so marked, it is not run again for every use of its result
+
+    def call(*columns: str):
+        return once(F.struct(*(F.col(column).alias(f"text{i}") for i, column in enumerate(columns))))
+
+    return call
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

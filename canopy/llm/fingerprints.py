@@ -69,4 +69,4 @@ def likeness(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
 
     A null digest counts as one of an empty text.
     """
-    return df.withColumn(name, text_function(_likeness, "likeness double")(F.col(left), F.col(right))["likeness"])
+    return df.withColumn(name, text_function(_likeness, "likeness double")(left, right)["likeness"])

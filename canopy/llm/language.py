@@ -25,7 +25,6 @@ TRIPLET_BITS = 15
 SWITCH_PENALTY = 12.0  # in units of log probability
 EXCLUDED = -1000.0  # score of a language that does not use the word's script
 SCRIPT_SHARE = 0.01  # a language uses a script if so much of its letters belong to it
-SLICE_CHARS = 2 << 20
 
 # First code point of each Unicode range of letters, and its script.
 SCRIPT_RANGES = [
@@ -175,4 +174,4 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", name: str
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # bounded: triplet table times languages
     schema = "lang string, score double, spans array<struct<start:int,end:int,lang:string>>"
-    return df.withColumn(name, text_function(lambda texts: shared.value.label(texts), schema, SLICE_CHARS)(text))
+    return df.withColumn(name, text_function(lambda texts: shared.value.label(texts), schema)(text))

@@ -206,7 +206,8 @@ def encode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids",
         return {"ids": found} | ({"decoded": [coder.value.decode(x.tolist()) for x in found]} if decoded else {})
 
     coded = text_function(to_ids, "ids array<int>" + ", decoded string" * bool(decoded))(text)
-    return df.withColumns({ids: coded["ids"]} | ({decoded: coded["decoded"]} if decoded else {}))
+    names = {ids: "ids"} | ({decoded: "decoded"} if decoded else {})
+    return df.withColumn("_coded", coded).withColumns({new: F.col("_coded")[name] for new, name in names.items()}).drop("_coded")
 
 
 def decode(df: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
