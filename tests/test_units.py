@@ -208,10 +208,10 @@ def _brute_tree(rows, nfeat, max_depth, min_split):
     return out
 
 
-@pytest.mark.parametrize("route_limit", [exact_tree.ROUTE_BY_EXPRESSION_SPLITS, 0])
+@pytest.mark.parametrize("route_limit", [exact_tree.ROUTE_BY_EXPRESSION_DEPTH, 0])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_exact_tree_matches_brute_force(spark, seed, route_limit, monkeypatch):
-    monkeypatch.setattr(exact_tree, "ROUTE_BY_EXPRESSION_SPLITS", route_limit)
+    monkeypatch.setattr(exact_tree, "ROUTE_BY_EXPRESSION_DEPTH", route_limit)
     rnd = random.Random(seed)
     rows = [(rnd.randint(0, 6), rnd.randint(0, 3), rnd.randint(0, 40), 0) for _ in range(150)]
     rows = [(a, b, c, 1 if (a > 3) ^ (rnd.random() < 0.2) else 0) for a, b, c, _ in rows]
