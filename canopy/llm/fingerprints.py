@@ -8,9 +8,12 @@ so the bounded difference of two digests grows with the edit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from canopy.llm.batches import offsets, text_function
 
@@ -54,19 +57,33 @@ def _likeness(left: list[str], right: list[str]) -> dict:
     return {"likeness": np.maximum(0.0, 1.0 - points / (UNRELATED * BUCKETS))}
 
 
+def _in_one_pass(
+    df: DataFrame, function: Callable[..., dict], field: str, kind: str, arguments: list[tuple[str, ...]], names: list[str]
+) -> DataFrame:
+    """Add one result of `function` per tuple of argument columns, all from a single pass through Python."""
+    width = len(arguments[0])
+
+    def apply(*columns: list[str]) -> dict:
+        return {f"r{i}": function(*columns[i * width : (i + 1) * width])[field] for i in range(len(names))}
+
+    results = text_function(apply, ", ".join(f"r{i} {kind}" for i in range(len(names))))
+    df = df.withColumn(names[0], results(*(column for group in arguments for column in group)))
+    return df.withColumns({name: F.col(names[0])[f"r{i}"] for i, name in enumerate(names)})
+
+
 def fingerprint(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the digest of each text column: `columns` maps the text column to the digest's name.
 
     Digests have 66 hexadecimal digits.  Equal texts have equal digests; a null
     text counts as empty.  A column already named like a digest is replaced.
     """
-    digest = text_function(_digests, "digest string")
-    return df.withColumns({name: digest(text)["digest"] for text, name in columns.items()})
+    return _in_one_pass(df, _digests, "digest", "string", [(text,) for text in columns], list(columns.values()))
 
 
-def likeness(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
+def likeness(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """Add how alike two digests are: 1 for equal ones, about 0 for unrelated ones.
 
-    A null digest counts as one of an empty text.
+    `pairs` maps the name of each new column to the two digests that it
+    compares.  A null digest counts as one of an empty text.
     """
-    return df.withColumn(name, text_function(_likeness, "likeness double")(left, right)["likeness"])
+    return _in_one_pass(df, _likeness, "likeness", "double", list(pairs.values()), list(pairs))

@@ -116,8 +116,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         *digests,
     )
     docs = fingerprints.fingerprint(docs, digests).drop(*digests)
-    docs = fingerprints.likeness(docs, "fingerprint", "edited_fingerprint", "near_edited")
-    return fingerprints.likeness(docs, "fingerprint", "next_fingerprint", "near_next").drop("next_fingerprint")
+    pairs = {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")}
+    return fingerprints.likeness(docs, pairs).drop("next_fingerprint")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
