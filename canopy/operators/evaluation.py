@@ -1,15 +1,19 @@
 """Evaluation of scored rows: confusion counts, error, ROC and PR curves.
 
 Curves are computed per run from counts per distinct score (an aggregation
-that shrinks rows to distinct scores), then cumulative sums over a window
-partitioned by run.  The window only ever sees distinct scores, never rows.
+that shrinks rows to distinct scores), then running sums by ranges of scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGES_PER_UNIT = 1024  # ranges of scores in a unit of score
+
 
 def confusion_counts(scored: DataFrame, group: list[str], label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
@@ -48,67 +52,85 @@ def holdout_counts(scored: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
-def curve_points(scored: DataFrame, group: list[str], score: str = "probability",
-                 label: str = "label") -> DataFrame:
-    """ROC and PR points per group and distinct score (threshold), descending.
+def _running_counts(scored: DataFrame, group: list[str], score: str, label: str) -> DataFrame:
+    """Positives and negatives of each distinct score, and of all scores from it upwards.
 
-    tp and fp count positive and negative rows with score >= threshold; a
-    ratio with a zero denominator is NULL.
+    Running sums stay inside narrow ranges of scores, to which the counts of the
+    higher ranges are added.  So the scores of one large run are summed by many
+    tasks.
     """
     per_score = scored.groupBy(*group, F.col(score).alias("threshold")).agg(
-        F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
-        F.sum((F.col(label) != 1).cast("long")).alias("_neg"),
+        F.coalesce(F.sum((F.col(label) == 1).cast("long")), F.lit(0)).alias("_pos"),
+        F.coalesce(F.sum((F.col(label) != 1).cast("long")), F.lit(0)).alias("_neg"),
+    ).withColumn("_range", F.rint(F.col("threshold") * RANGES_PER_UNIT))
+    keys = [*group, "_range"]
+    whole = Window.partitionBy(*group)
+    down = whole.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = per_score.groupBy(*keys).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")).select(
+        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)],
+        (F.sum("_p").over(down) - F.col("_p")).alias("_p_above"), F.sum("_p").over(whole).alias("_P"),
+        (F.sum("_n").over(down) - F.col("_n")).alias("_n_above"), F.sum("_n").over(whole).alias("_N"),
     )
-    down = Window.partitionBy(*group).orderBy(F.col("threshold").desc()).rowsBetween(
+    inside = Window.partitionBy(*keys).orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy(*group)
-    pts = per_score.select(
-        *group, "threshold",
-        F.sum("_pos").over(down).alias("tp"),
-        F.sum("_neg").over(down).alias("fp"),
-        F.sum("_pos").over(whole).alias("_P"),
-        F.sum("_neg").over(whole).alias("_N"),
+    summed = per_score.withColumns({"_tp": F.sum("_pos").over(inside), "_fp": F.sum("_neg").over(inside)})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)))
+    return summed.join(ranges, same).select(
+        *group, "threshold", "_pos", "_neg", "_P", "_N",
+        (F.col("_tp") + F.col("_p_above")).alias("tp"), (F.col("_fp") + F.col("_n_above")).alias("fp"),
     )
-    return pts.select(
-        *group, "threshold", F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
-        F.try_divide(F.col("tp").cast("double"), F.col("_P")).alias("tpr"),
-        F.try_divide(F.col("fp").cast("double"), F.col("_N")).alias("fpr"),
-        F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
-        F.try_divide(F.col("tp").cast("double"), F.col("_P")).alias("recall"),
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.try_divide(part.cast("double"), whole)
+
+
+def curve_points(scored: DataFrame, group: list[str], score: str = "probability",
+                 label: str = "label") -> DataFrame:
+    """ROC and PR points per group and distinct score (threshold).
+
+    tp and fp count positive and negative rows with score >= threshold; a
+    ratio with a zero denominator is NULL.
+    """
+    tp, fp = F.col("tp"), F.col("fp")
+    return _running_counts(scored, group, score, label).select(
+        *group, "threshold", "tp", "fp",
+        _ratio(tp, F.col("_P")).alias("tpr"), _ratio(fp, F.col("_N")).alias("fpr"),
+        _ratio(tp, tp + fp).alias("precision"), _ratio(tp, F.col("_P")).alias("recall"),
+    )
+
+
+def _area(scored: DataFrame, group: list[str], score: str, label: str, x, y, name: str) -> DataFrame:
+    """Trapezoid area between each point and the one before it; NULL if a point has no x or y.
+
+    `x` and `y` compute a coordinate from tp and fp.  The point before has the
+    same counts without the score's own rows.
+    """
+    tp, fp = F.col("tp"), F.col("fp")
+    before = tp - F.col("_pos"), fp - F.col("_neg")
+    sides = _running_counts(scored, group, score, label).select(
+        *group, x(tp, fp).alias("_x"), y(tp, fp).alias("_y"),
+        x(*before).alias("_x0"), F.coalesce(y(*before), y(tp, fp)).alias("_y0"),
     )
+    return sides.groupBy(*group).agg(
+        F.sum((F.col("_x") - F.col("_x0")) * (F.col("_y") + F.col("_y0")) / 2.0).alias("_a"),
+        F.max(F.col("_x").isNull() | F.col("_y").isNull()).alias("_undef"),
+    ).select(*group, F.when(~F.col("_undef"), F.col("_a")).alias(name))
 
 
 def area_under_roc(scored: DataFrame, group: list[str], score: str = "probability",
                    label: str = "label") -> DataFrame:
     """Trapezoid area under the ROC points, starting at (0, 0); NULL without both classes."""
-    pts = curve_points(scored, group, score, label)
-    order = Window.partitionBy(*group).orderBy(F.col("threshold").desc())
-    seg = pts.select(
-        *group, "tpr", "fpr",
-        F.lag("tpr", 1, 0.0).over(order).alias("_tpr0"),
-        F.lag("fpr", 1, 0.0).over(order).alias("_fpr0"),
-    )
-    return seg.groupBy(*group).agg(
-        F.sum((F.col("fpr") - F.col("_fpr0")) * (F.col("tpr") + F.col("_tpr0")) / 2.0).alias("_a"),
-        F.max(F.col("tpr").isNull() | F.col("fpr").isNull()).alias("_undef"),
-    ).select(*group, F.when(~F.col("_undef"), F.col("_a")).alias("area_under_roc"))
+    return _area(scored, group, score, label, lambda tp, fp: _ratio(fp, F.col("_N")),
+                 lambda tp, fp: _ratio(tp, F.col("_P")), "area_under_roc")
 
 
 def area_under_pr(scored: DataFrame, group: list[str], score: str = "probability",
                   label: str = "label") -> DataFrame:
-    """Trapezoid area over recall, starting at (0, precision of the first point)."""
-    pts = curve_points(scored, group, score, label)
-    order = Window.partitionBy(*group).orderBy(F.col("threshold").desc())
-    seg = pts.select(
-        *group, "recall", "precision",
-        F.lag("recall", 1, 0.0).over(order).alias("_r0"),
-        F.coalesce(F.lag("precision", 1).over(order), F.col("precision")).alias("_p0"),
-    )
-    return seg.groupBy(*group).agg(
-        F.sum((F.col("recall") - F.col("_r0")) * (F.col("precision") + F.col("_p0")) / 2.0).alias("_a"),
-        F.max(F.col("recall").isNull()).alias("_undef"),
-    ).select(*group, F.when(~F.col("_undef"), F.col("_a")).alias("area_under_pr"))
+    """Trapezoid area over recall, starting at (0, precision of the first point); NULL without positives."""
+    return _area(scored, group, score, label, lambda tp, fp: _ratio(tp, F.col("_P")),
+                 lambda tp, fp: _ratio(tp, tp + fp), "area_under_pr")
 
 
 def confusion_by_category(scored: DataFrame, categories: DataFrame, key: str = "record_id",
