@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import chat, fingerprints, language, line_quality, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
-from canopy.session import read_table
+from canopy.session import WorkTables, read_table
 
 
 def _fold(count: int):
@@ -104,20 +104,22 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
-    """Compare the fingerprint of each text with those of its edited version and of another text.
+    """Compare the fingerprint of each text with those of its edited version and of another document.
 
-    Takes doc_id, text, edited_text and next_text.
+    Takes doc_id, text, edited_text and next_id, the doc_id of the other document.
     """
-    digests = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
+    digests = {"text": "fingerprint", "edited_text": "edited_fingerprint"}
     docs = docs.select(
         "doc_id",
+        "next_id",
         F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
         *digests,
     )
-    docs = fingerprints.fingerprint(docs, digests).drop(*digests)
+    docs = WorkTables(docs.sparkSession, "fingerprints").keep(fingerprints.fingerprint(docs, digests).drop(*digests))
+    others = docs.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     pairs = {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")}
-    return fingerprints.likeness(docs, pairs).drop("next_fingerprint")
+    return fingerprints.likeness(docs.join(others, "next_id", "left"), pairs).drop("next_fingerprint", "next_id")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
