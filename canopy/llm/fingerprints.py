@@ -13,7 +13,6 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from canopy.llm.batches import offsets, text_function
 

@@ -37,7 +37,7 @@ SCRIPT_RANGES = [
     (0x3040, "Kana"), (0x3100, "other"), (0x3130, "Hangul"), (0x3190, "other"), (0x3400, "Han"),
     (0xA000, "other"), (0xAC00, "Hangul"), (0xD7B0, "other"), (0xF900, "Han"), (0xFB00, "other"),
     (0x20000, "Han"), (0x32000, "other"),
-]
+]
 SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 
 
