@@ -44,25 +44,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write a DataFrame as Parquet under the checkpoint root and read it back.
-
-    Used where a plan is iterated (tree levels, folds): recomputation after a
-    lost executor starts from the written table, not from the raw scan.  A
-    written table, unlike `Dataset.checkpoint`, carries no constraints of the
-    plan that produced it, so iterated plans do not accumulate inferred
-    predicates from level to level.
-    """
-    spark = df.sparkSession
-    path = new_work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 class WorkTables:
     """Intermediate Parquet tables of one job, in a fresh folder under the checkpoint root.
 
-    A written table survives the loss of an executor and cuts lineage.  `drop`
+    A written table survives the loss of an executor and cuts lineage.  Unlike a
+    `Dataset.checkpoint`, it carries no constraints of the plan that made it, so
+    iterated plans do not pile up inferred predicates from step to step.  `drop`
     deletes the folder, and with it only what this object wrote; call it once
     nothing that is still to be computed reads the tables.
     """

@@ -222,6 +222,23 @@ def test_exact_tree_matches_brute_force(spark, seed, route_limit, monkeypatch):
     assert got == _brute_tree(rows, 3, 4, 3)
 
 
+@pytest.mark.parametrize("ranges", [2, 40])
+def test_exact_tree_is_the_same_for_any_value_ranges(spark, ranges, monkeypatch):
+    monkeypatch.setattr(exact_tree, "VALUE_RANGES", ranges)
+    rnd = random.Random(8)
+    rows = [(rnd.random() * 10, rnd.choice([0.0, 0.0, 0.0, 1.5, 1e9])) for _ in range(120)]
+    rows = [(a, b, 1 if (a > 6) ^ (rnd.random() < 0.2) else 0) for a, b in rows]
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    grown = exact_tree.grow(df, ["a", "b"], max_depth=3).nodes.collect()
+    got = {r["node_id"]: (r["depth"], r["feature_index"], r["threshold"], r["rows"], r["positives"],
+                          r["prediction"]) for r in grown}
+    assert got == _brute_tree(rows, 2, 3, 2)
+
+
+def test_exact_tree_of_no_rows_has_no_nodes(spark):
+    assert exact_tree.grow(spark.createDataFrame([], "a double, label int"), ["a"]).nodes.count() == 0
+
+
 def test_truncated_depth_matches_shallower_growth(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 30), rnd.randint(0, 5), rnd.randint(0, 1)) for _ in range(200)]
