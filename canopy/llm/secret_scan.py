@@ -42,7 +42,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "token": 0.9, "apikey": 0.9, "bearer": 0.8, "auth": 0.5, "private": 0.5, "access": 0.4,
     "api": 0.4, "key": 0.4, "signing": 0.4, "encryption": 0.4,
-}
+}
 THRESHOLD = 0.6
 
 
