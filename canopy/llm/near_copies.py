@@ -253,7 +253,8 @@ def group(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_
         links = links.union(tried.filter("linked").select("id", "other"))
         groups = regroup()
 
-    rest = tables.keep(apart().join(tested, ["id", "other"], "left_anti").select("id", "component", F.col("other_component").alias("family")).distinct())
+    # Rejected pairs stay: they put a document next to the others of the bucket.
+    rest = tables.keep(apart().select("id", "component", F.col("other_component").alias("family")).distinct())
     outside = rest.select("family", "id", "component")
     inside = rest.select("family").distinct().join(groups.select("id", "component", F.col("component").alias("family")), "family").select("family", "id", "component")
     every = outside.union(inside)
