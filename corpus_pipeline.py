@@ -20,8 +20,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language to the one found in its text; documents without any language go."""
-    found = language.identify(docs, language.train(docs), name="found")
+    """Set each document's language to the one found in its text; documents without letters go.
+
+    If no document is labelled, there is nothing to learn from, and `lang` stays as it is.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language.identify(docs, model, name="found")
     return found.filter(F.col("found.lang") != language.UNKNOWN).withColumn("lang", F.col("found.lang")).select(COLUMNS)
 
 
