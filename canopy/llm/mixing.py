@@ -57,6 +57,7 @@ def mix(
     max_repeats: int = 2,
     key: str = "doc_id",
     source: str = "source",
+    place: Column | None = None,
 ) -> DataFrame:
     """How often to take each document: the key, size, source_size, target, copies (0 to max_repeats) and taken.
 
@@ -64,7 +65,8 @@ def mix(
     largest document, plus a share of what others miss.  Documents of size 0
     (or null) are taken as their place in the queue has it.  Null is a source of
     its own.  The order depends on the keys alone, so reruns agree; rows with
-    equal keys are told apart by size.
+    equal keys are told apart by size.  `place`, a 64-bit hash, shuffles the queues
+    instead of the hash of the key.
     """
     checkpoint_root(docs.sparkSession)
     name = F.col(source).cast("string")
@@ -73,7 +75,7 @@ def mix(
         name.alias("source"),
         F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias("source_key"),  # never null, so it can be joined
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.col(key)).alias("place"),
+        (F.xxhash64(F.col(key)) if place is None else place).alias("place"),
     ).withColumn("range", F.shiftrightunsigned("place", 64 - SHUFFLE_RANGES.bit_length() + 1)).checkpoint()
 
     ranges = sizes.groupBy("source_key", "range").agg(F.first("source").alias("source"), F.sum("size").alias("range_size"))

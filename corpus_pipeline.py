@@ -31,10 +31,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return found.filter(F.col("found.lang") != language.UNKNOWN).withColumn("lang", F.col("found.lang")).select(COLUMNS)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own (`row`), as doc_id can be null or repeated; written, so that it stays."""
+    return WorkTables(spark, "numbered-documents").keep(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
-    groups = near_copies.group(docs, shingle=5, percent=80)
-    return docs.join(groups.filter("doc_id = component_id"), "doc_id", "left_semi").select(COLUMNS)
+    """Keep the first document, by doc_id, of each group that shares 80% of its five-word shingles."""
+    docs = number_rows(spark, docs)
+    groups = near_copies.group(docs, shingle=5, percent=80, key="row").join(docs.select("row", "doc_id"), "row")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = groups.groupBy("component_id").agg(F.min_by("row", place).alias("row"))
+    return docs.join(firsts, "row", "left_semi").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +52,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it: not at all, once or twice."""
-    wanted = mixing.mix(docs, F.regexp_count("text", F.lit(WORDS))).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(wanted, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
+    docs = number_rows(spark, docs)
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    wanted = mixing.mix(docs, F.regexp_count("text", F.lit(WORDS)), key="row", place=place)
+    return docs.join(wanted.filter("copies > 0").select("row", "copies"), "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
