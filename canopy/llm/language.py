@@ -126,16 +126,23 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", max_rows: int = 20_000) -> LanguageModel:
+def train(
+    labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", max_rows: int = 20_000, min_rows: int = 1000
+) -> LanguageModel:
     """Learn the languages of labelled texts.
 
-    At most about `max_rows` rows are used, picked by a hash of `key`; rows
-    without text or language are left out.  The driver gets counts per language
+    About `max_rows` rows are used, picked by a hash of `key`, and more of rare
+    languages: about `min_rows` of each, or all that it has.  Rows without text
+    or language are left out.  The driver gets counts per language
     and triplet only.  Without any row, the model knows no language.
     """
     labelled = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = [tuple(row) for row in labelled.groupBy(lang).count().collect()]
+    even = max_rows / max(1, sum(n for _, n in sizes))
+    shares = [(language, min(1.0, max(even, min_rows / n))) for language, n in sizes]
+    shares = labelled.sparkSession.createDataFrame(shares, f"`{lang}` string, share double")
+    chosen = labelled.select(key, text, lang).join(F.broadcast(shares), lang)
+    chosen = chosen.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
