@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import chat, fingerprints, language, line_quality, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
+from canopy.llm import chat, fingerprints, language, line_quality, merkle, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
 from canopy.session import WorkTables, read_table
 
 
@@ -125,3 +126,22 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document, or its own text, had before."""
     return repeated_units.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, and that lower-casing a fifth of them shows.
+
+    That fifth claims the digest of its text in lower case (A to Z only) instead of its own.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claimed = F.when(_fold(5) == 0, merkle.row_digest([*fields, lowered]))
+    docs = read_table(spark, folder, "documents")
+    docs = docs.select("doc_id", "source", merkle.row_digest([*fields, F.col("text")]).alias("leaf"), claimed.alias("claimed"))
+    proven = merkle.manifest(docs, group="source", order="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    proven = proven.withColumn("folded_root", merkle.fold(F.coalesce("claimed", "leaf"), F.col("proof")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
