@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import chat, fingerprints, language, line_quality, merkle, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
+from canopy.llm import chat, fingerprints, language, lexical_search, line_quality, merkle, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
 from canopy.session import WorkTables, read_table
 
 
@@ -145,3 +145,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that look most like each benchmark item, to find where the corpus holds its test data."""
+    return lexical_search.search(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"), 20)
