@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import chat, fingerprints, language, lexical_search, line_quality, merkle, mixing, near_copies, pieces, repeated_units, secret_scan, top_k
+from canopy.llm import chat, fingerprints, language, lexical_search, line_quality, merkle, mixing, near_copies, ngram_join, pieces, repeated_units, secret_scan, top_k
 from canopy.session import WorkTables, read_table
 
 
@@ -150,3 +150,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that look most like each benchmark item, to find where the corpus holds its test data."""
     return lexical_search.search(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"), 20)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 85% or more of their four-word n-grams."""
+    return ngram_join.join(read_table(spark, folder, "documents"), ngram=4, percent=85)
