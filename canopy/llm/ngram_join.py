@@ -6,12 +6,15 @@ distances of two documents to a third one, a pivot, differ by no more than their
 1. Documents with equal sets become one.
 2. Links can only exist between documents that share one of their rarest n-grams.
    Those that share one form a region around its first document, the pivot.
-3. Distances to the pivots are measured on full sets; those within reach are links.
+3. Each set is summed up by how many n-grams it has of each of 128 colours.  The
+   Jaccard distance of these counts is a metric, too, and never above that of the sets.
+   Each document within reach of a pivot is confirmed on full sets with the nearest one.
 4. Documents of a region that are still in different groups are dealt into rings by
    their distance to the pivot, and copied into the neighbouring ring if a partner
    could be there.  Rings are split further by pivots of their own: each document
    goes to the nearest one, and to every other one that a partner could be nearest
-   to.  This repeats until regions are small enough to compare all their sets.
+   to.  This repeats until regions are small enough to compare everything in them.
+   What the counts leave over is compared in the same way on full sets.
 
 Without step 2, regions would not separate anything: texts on different subjects are
 all at a distance of about 1 from any pivot, and would be copied into almost every region.
@@ -19,7 +22,7 @@ all at a distance of about 1 from any pivot, and would be copied into almost eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,16 +32,19 @@ from pyspark.sql import functions as F
 from canopy.llm.batches import mix, offsets, slices, text_function
 from canopy.llm.components import connect
 from canopy.llm.groups import with_first
-from canopy.llm.near_copies import common_counts, shingle_sets
+from canopy.llm.near_copies import common_counts, confirm, shingle_sets
 from canopy.session import WorkTables
 
 COUNT_BITS = 18  # n-grams are counted in so many buckets (a power of two) to tell rare ones from common ones
+COLOURS = 128
 SMALL_REGION = 128  # sets that are all compared
 PIVOTS = 16  # that a larger region is split by
 TILE_NGRAMS = 1 << 18  # n-grams on each side of a part of a ring
 ROUNDING = 1e-9
 
 Sets = tuple[np.ndarray, np.ndarray]  # hashes of all sets, and the size of each
+Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]  # between each of some sets and each of others, given their numbers
+TILE = ["pivot", "ring", "i", "j"]
 
 
 def rarity(docs: DataFrame, size: int) -> np.ndarray:
@@ -81,49 +87,81 @@ def take(sets: Sets, chosen: np.ndarray) -> Sets:
     return hashes[np.repeat(begin, sizes) + inner], sizes
 
 
-def distances(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Jaccard distance between the chosen sets on the left and those on the right."""
-    common = common_counts(take(sets, np.concatenate((left, right))), len(left))
-    return 1 - common / (sets[1][left][:, None] + sets[1][right][None, :] - common)
+def set_distance(sets: Sets) -> Distance:
+    """Jaccard distance of sets."""
 
+    def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        common = common_counts(take(sets, np.concatenate((left, right))), len(left))
+        return 1 - common / (sets[1][left][:, None] + sets[1][right][None, :] - common)
 
-def near_pairs(sets: Sets, reach: float, members: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of sets within reach of each other, each at least once, by splitting around pivots."""
-    members = np.arange(len(sets[1])) if members is None else members
+    return distance
+
+
+def colour_counts(sets: Sets) -> list[bytes]:
+    """How many n-grams of each colour every set has, in one byte each, or four if there are many."""
+    hashes, counts = sets
+    owner = np.repeat(np.arange(len(counts)), counts)
+    colours = (hashes & np.uint64(COLOURS - 1)).astype(np.int64)
+    table = np.bincount(owner * COLOURS + colours, minlength=len(counts) * COLOURS).reshape(-1, COLOURS)
+    return [row.astype("<u1" if row.max() < 256 else "<u4").tobytes() for row in table]
+
+
+def read_colours(rows: list[bytes]) -> np.ndarray:
+    """The counts that `colour_counts` wrote, one row per set."""
+    table = np.empty((len(rows), COLOURS), dtype=np.int32)
+    for i, row in enumerate(rows):
+        table[i] = np.frombuffer(row, dtype=f"<u{len(row) // COLOURS}")
+    return table
+
+
+def colour_distance(table: np.ndarray) -> Distance:
+    """Jaccard distance of the colour counts of sets, never above that of the sets."""
+    sizes = table.sum(axis=1)
+
+    def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        common = np.stack([np.minimum(table[i], table[right]).sum(axis=1) for i in left])
+        return 1 - common / (sizes[left][:, None] + sizes[right][None, :] - common)
+
+    return distance
+
+
+def near_pairs(distance: Distance, reach: float, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members within reach of each other, each at least once, by splitting around pivots."""
     if len(members) > SMALL_REGION:
         pivots = members[:: len(members) // PIVOTS][:PIVOTS]
-        away = distances(sets, pivots, members)
+        away = distance(pivots, members)
         nearest = away.min(axis=0)
         regions = (away <= nearest + 2 * reach + ROUNDING)[(away == nearest).any(axis=1)]
         if 2 * (regions.sum(axis=1) ** 2).sum() < len(members) ** 2:  # else they separate too little
             for inside in regions:
-                yield from near_pairs(sets, reach, members[inside])
+                yield from near_pairs(distance, reach, members[inside])
             return
-    yield from _compare_all(sets, reach, members)
-
-
-def _compare_all(sets: Sets, reach: float, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, len(members), SMALL_REGION):
         own = members[start : start + SMALL_REGION]
-        a, b = np.nonzero(distances(sets, own, members[start:]) <= reach + ROUNDING)
+        a, b = np.nonzero(distance(own, members[start:]) <= reach + ROUNDING)
         yield own[a], members[start:][b]
 
 
-def _ring_links(size: int, reach: float):
-    """Links between the outsiders of a part of a ring and its other documents: one per outsider and group."""
+def open_pairs(rows: pd.DataFrame, distance: Distance, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows within reach of each other that are in different groups."""
+    a, b = np.concatenate([np.stack(pair) for pair in near_pairs(distance, reach, np.arange(len(rows)))], axis=1)
+    groups = rows["component"].to_numpy()
+    apart = groups[a] != groups[b]
+    return a[apart], b[apart]
 
-    def links(outsiders: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.concat([outsiders, members], ignore_index=True).drop_duplicates("id", ignore_index=True)
-        found = [np.zeros((2, 0), dtype=np.int64)]
-        if len(outsiders) and len(members):
-            sets = shingle_sets(rows["text"].tolist(), size)
-            found += [np.stack(pair) for pair in near_pairs(sets, reach)]
-        a, b = np.concatenate(found, axis=1)
-        ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
-        pairs = pd.DataFrame({"a": ids[a], "b": ids[b], "x": groups[a], "y": groups[b]})
-        return pairs[pairs["x"] != pairs["y"]].drop_duplicates(["a", "y"])[["a", "b"]]
 
-    return links
+def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one tile after the other, from batches sorted by tile."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rest[TILE].to_numpy()
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield rest.iloc[a:b]
+        rest = rest.iloc[cuts[-1] :]
+    if rest is not None:
+        yield rest
 
 
 def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,39 +182,45 @@ def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id"
         begin = offsets(counts)
         sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes + np.uint64(i)), dtype=np.uint64))) for i in (1, 2)]
         first, second = ((s[begin[1:]] - s[begin[:-1]]).view(np.int64) for s in sums)
-        return {"n": counts, "set1": first, "set2": second, "rare": rarest(sets, scale, percent)}
+        return {"n": counts, "set1": first, "set2": second, "rare": rarest(sets, scale, percent), "colours": colour_counts(sets)}
 
-    summary = text_function(summarise, "n long, set1 long, set2 long, rare array<long>")
+    summary = text_function(summarise, "n long, set1 long, set2 long, rare array<long>, colours binary")
     summaries = tables.keep(docs.select("id", summary("text").alias("s")).select("id", "s.*"))
     same = ["set1", "set2", "n"]  # 128 bits of digest and the size stand for the set
     members = tables.keep(with_first(summaries.filter("n > 0").select("id", *same), same, "id", tables).select("id", "n", "first"))
-    unique = members.filter("id = first").select("id", "n")
 
-    rare = summaries.join(unique.select("id"), "id", "left_semi").select("id", F.explode("rare").alias("ngram"))
+    unique = summaries.join(members.filter("id = first").select("id"), "id", "left_semi")
+    rare = unique.select("id", F.explode("rare").alias("ngram")).repartition("ngram")  # one shuffle for both uses
     pivots = rare.groupBy("ngram").agg(F.min("id").alias("pivot"), F.count("*").alias("uses")).filter("uses > 1")
     pairs = tables.keep(rare.join(pivots, "ngram").filter("id <> pivot").select("id", "pivot").distinct())
-    texts = docs.join(pairs.select("id").union(pairs.select("pivot")).distinct(), "id", "left_semi")
-    texts = tables.keep(texts.join(unique, "id"))
 
     @F.pandas_udf("double")
-    def distance(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for a, b in slices((left + right).tolist()):
-            hashes, counts = shingle_sets([*left.iloc[a:b], *right.iloc[a:b]], ngram)
-            pair = np.repeat(np.tile(np.arange(b - a), 2), counts)
-            order = np.lexsort((hashes, pair))
-            twice = (hashes[order][1:] == hashes[order][:-1]) & (pair[order][1:] == pair[order][:-1])
-            common = np.bincount(pair[order][1:][twice], minlength=b - a)
-            found.append(1 - common / (counts[: b - a] + counts[b - a :] - common))
-        return pd.Series(np.concatenate(found) if found else [], dtype=float)
+    def colours_apart(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = read_colours(left.tolist()), read_colours(right.tolist())
+        common = np.minimum(a, b).sum(axis=1)
+        return pd.Series(1 - common / (a.sum(axis=1) + b.sum(axis=1) - common))
+
+    colours = summaries.select("id", "n", "colours")
+    centres = colours.select(F.col("id").alias("pivot"), F.col("colours").alias("pivot_colours"))
+    measured = pairs.join(colours, "id").join(centres, "pivot")
+    measured = tables.keep(measured.select("id", "n", "pivot", colours_apart("colours", "pivot_colours").alias("distance")))
+
+    @F.pandas_udf("boolean")
+    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
+        found = [x for a, b in slices((left + right).tolist()) for x in confirm(left[a:b].tolist(), right[a:b].tolist(), ngram, percent)]
+        return pd.Series(found, dtype=bool)
 
-    centres = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
-    measured = tables.keep(pairs.join(texts, "id").join(centres, "pivot").select("id", "n", "pivot", distance("text", "pivot_text").alias("distance")))
     near = measured.filter(F.col("distance") <= reach + ROUNDING)
-    links = near.select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    near = tables.keep(near.groupBy("id").agg(F.min_by("pivot", F.struct("distance", "pivot")).alias("pivot")))
+    texts = tables.keep(docs.join(near.select("id").union(near.select("pivot")).distinct(), "id", "left_semi"))
+    centres = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
+    near = near.join(texts, "id").join(centres, "pivot").filter(linked("text", "pivot_text"))
+    links = tables.keep(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     groups = connect(links, tables)
 
     # Only documents of a region that are in different groups can have links that are still unknown.
+    centres = measured.select("pivot").distinct().join(colours.withColumnRenamed("id", "pivot"), "pivot")
+    measured = measured.union(centres.select(F.col("pivot").alias("id"), "n", "pivot", F.lit(0.0)))
     grouped = measured.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = grouped.groupBy("pivot", "component").count().groupBy("pivot").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups"))
     ring = lambda distance: F.floor(distance / (reach + ROUNDING))
@@ -187,12 +231,25 @@ def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id"
     counts = tables.keep(parts(outside, "a_parts").join(parts(rings, "b_parts"), ["pivot", "ring"]))
     own = lambda name: F.pmod(F.xxhash64("id"), F.col(name) + 1)
     all_of = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name)))
-    tile, texts = ["pivot", "ring", "i", "j"], texts.select("id", "text")
     left = outside.join(counts, ["pivot", "ring"]).select("pivot", "ring", own("a_parts").alias("i"), all_of("b_parts").alias("j"), "id", "component")
     right = rings.join(counts, ["pivot", "ring"]).select("pivot", "ring", all_of("a_parts").alias("i"), own("b_parts").alias("j"), "id", "component")
-    left, right = left.join(texts, "id"), right.join(texts, "id")
-    right = right.toDF(*right.columns)  # columns of its own, to tell them from those of `left`
-    more = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(_ring_links(ngram, reach), "a long, b long")
+    dealt = left.union(right).distinct().join(colours.select("id", "colours"), "id")
+
+    def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in tiles(batches):
+            a, b = open_pairs(rows, colour_distance(read_colours(rows["colours"].tolist())), reach)
+            if len(a):
+                yield rows.iloc[np.union1d(a, b)][[*TILE, "id", "component"]]
+
+    def tile_links(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = open_pairs(rows, set_distance(shingle_sets(rows["text"].tolist(), ngram)), reach)
+        ids = rows["id"].to_numpy()
+        pairs = pd.DataFrame({"a": ids[a], "b": ids[b], "group": rows["component"].to_numpy()[b]})
+        return pairs.drop_duplicates(["a", "group"])[["a", "b"]]  # one link to a group is enough
+
+    schema = "pivot long, ring long, i long, j long, id long, component long"
+    dealt = tables.keep(dealt.repartition(*TILE).sortWithinPartitions(*TILE).mapInPandas(still_open, schema))
+    more = dealt.join(docs, "id").groupBy(*TILE).applyInPandas(tile_links, "a long, b long")
     groups = connect(links.union(tables.keep(more)), tables)
 
     first = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")

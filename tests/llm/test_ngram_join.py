@@ -79,10 +79,15 @@ def test_regions_around_pivots_lose_no_pair():
         centre = pick.integers(0, 1 << 40, 60)
         sets += [np.unique(np.concatenate((centre[pick.random(60) > 0.06], pick.integers(0, 1 << 40, 3)))) for _ in range(15)]
     flat = np.concatenate(sets).astype(np.uint64), np.array([len(s) for s in sets])
-    found = {(min(p), max(p)) for a, b in ngram_join.near_pairs(flat, 0.2) for p in zip(a.tolist(), b.tolist(), strict=True) if p[0] != p[1]}
+    pairs = ngram_join.near_pairs(ngram_join.set_distance(flat), 0.2, np.arange(len(sets)))
+    found = {(min(p), max(p)) for a, b in pairs for p in zip(a.tolist(), b.tolist(), strict=True) if p[0] != p[1]}
     sets = [set(s.tolist()) for s in sets]
     expected = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert expected and found == expected
+    colours = ngram_join.read_colours(ngram_join.colour_counts(flat))
+    everything = np.arange(len(sets))
+    bound, exact = (distance(everything, everything) for distance in (ngram_join.colour_distance(colours), ngram_join.set_distance(flat)))
+    assert (bound <= exact + 1e-12).all() and bound.mean() > 0.2
 
 
 def test_first_of_groups_that_span_tasks(spark):
