@@ -37,6 +37,7 @@ from canopy.session import WorkTables
 
 COUNT_BITS = 18  # n-grams are counted in so many buckets (a power of two) to tell rare ones from common ones
 COLOURS = 128
+LONG_SET, FINE_COLOURS = 1000, 4096  # sets from this size are also counted in finer colours
 SMALL_REGION = 128  # sets that are all compared
 PIVOTS = 16  # that a larger region is split by
 TILE_NGRAMS = 1 << 18  # n-grams on each side of a part of a ring
@@ -97,23 +98,40 @@ def set_distance(sets: Sets) -> Distance:
     return distance
 
 
-def colour_counts(sets: Sets) -> list[bytes]:
+def colour_counts(sets: Sets, colours: int = COLOURS) -> list[bytes]:
     """How many n-grams of each colour every set has, in one byte each, or four if there are many."""
     hashes, counts = sets
     owner = np.repeat(np.arange(len(counts)), counts)
-    colours = (hashes & np.uint64(COLOURS - 1)).astype(np.int64)
-    table = np.bincount(owner * COLOURS + colours, minlength=len(counts) * COLOURS).reshape(-1, COLOURS)
+    own = (hashes & np.uint64(colours - 1)).astype(np.int64)
+    table = np.bincount(owner * colours + own, minlength=len(counts) * colours).reshape(-1, colours)
     return [row.astype("<u1" if row.max() < 256 else "<u4").tobytes() for row in table]
 
 
-def read_colours(rows: list[bytes]) -> np.ndarray:
+def fine_counts(sets: Sets) -> list[bytes | None]:
+    """The counts of finer colours for long sets, in which the coarse ones differ too little."""
+    long = np.flatnonzero(sets[1] >= LONG_SET)
+    found: list[bytes | None] = [None] * len(sets[1])
+    for i, row in zip(long.tolist(), colour_counts(take(sets, long), FINE_COLOURS), strict=True):
+        found[i] = row
+    return found
+
+
+def read_colours(rows: list[bytes], colours: int = COLOURS) -> np.ndarray:
     """The counts that `colour_counts` wrote, one row per set."""
-    table = np.empty((len(rows), COLOURS), dtype=np.int32)
+    table = np.empty((len(rows), colours), dtype=np.int32)
     for i, row in enumerate(rows):
-        table[i] = np.frombuffer(row, dtype=f"<u{len(row) // COLOURS}")
+        table[i] = np.frombuffer(row, dtype=f"<u{len(row) // colours}")
     return table
 
 
+def fine_apart(left: bytes | None, right: bytes | None, reach: float) -> bool:
+    """Whether the finer colours, if both sets have them, rule out that the sets are within reach."""
+    if left is None or right is None:
+        return False
+    a, b = read_colours([left, right], FINE_COLOURS)
+    return 1 - np.minimum(a, b).sum() / np.maximum(a, b).sum() > reach + ROUNDING
+
+
 def colour_distance(table: np.ndarray) -> Distance:
     """Jaccard distance of the colour counts of sets, never above that of the sets."""
     sizes = table.sum(axis=1)
@@ -182,9 +200,9 @@ def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id"
         begin = offsets(counts)
         sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes + np.uint64(i)), dtype=np.uint64))) for i in (1, 2)]
         first, second = ((s[begin[1:]] - s[begin[:-1]]).view(np.int64) for s in sums)
-        return {"n": counts, "set1": first, "set2": second, "rare": rarest(sets, scale, percent), "colours": colour_counts(sets)}
+        return {"n": counts, "set1": first, "set2": second, "rare": rarest(sets, scale, percent), "colours": colour_counts(sets), "fine": fine_counts(sets)}
 
-    summary = text_function(summarise, "n long, set1 long, set2 long, rare array<long>, colours binary")
+    summary = text_function(summarise, "n long, set1 long, set2 long, rare array<long>, colours binary, fine binary")
     summaries = tables.keep(docs.select("id", summary("text").alias("s")).select("id", "s.*"))
     same = ["set1", "set2", "n"]  # 128 bits of digest and the size stand for the set
     members = tables.keep(with_first(summaries.filter("n > 0").select("id", *same), same, "id", tables).select("id", "n", "first"))
@@ -233,11 +251,15 @@ def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id"
     all_of = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name)))
     left = outside.join(counts, ["pivot", "ring"]).select("pivot", "ring", own("a_parts").alias("i"), all_of("b_parts").alias("j"), "id", "component")
     right = rings.join(counts, ["pivot", "ring"]).select("pivot", "ring", all_of("a_parts").alias("i"), own("b_parts").alias("j"), "id", "component")
-    dealt = left.union(right).distinct().join(colours.select("id", "colours"), "id")
+    dealt = left.union(right).distinct()
 
     def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in tiles(batches):
             a, b = open_pairs(rows, colour_distance(read_colours(rows["colours"].tolist())), reach)
+            if "fine" in rows:
+                fine = rows["fine"].tolist()
+                kept = np.array([not fine_apart(fine[i], fine[j], reach) for i, j in zip(a, b, strict=True)], dtype=bool)
+                a, b = a[kept], b[kept]
             if len(a):
                 yield rows.iloc[np.union1d(a, b)][[*TILE, "id", "component"]]
 
@@ -248,7 +270,9 @@ def join(docs: DataFrame, ngram: int = 4, percent: int = 85, key: str = "doc_id"
         return pairs.drop_duplicates(["a", "group"])[["a", "b"]]  # one link to a group is enough
 
     schema = "pivot long, ring long, i long, j long, id long, component long"
-    dealt = tables.keep(dealt.repartition(*TILE).sortWithinPartitions(*TILE).mapInPandas(still_open, schema))
+    for columns in (["colours"], ["colours", "fine"]):  # the finer ones only for what the others leave over
+        sorted_tiles = dealt.join(summaries.select("id", *columns), "id").repartition(*TILE).sortWithinPartitions(*TILE)
+        dealt = tables.keep(sorted_tiles.mapInPandas(still_open, schema))
     more = dealt.join(docs, "id").groupBy(*TILE).applyInPandas(tile_links, "a long, b long")
     groups = connect(links.union(tables.keep(more)), tables)
 

@@ -66,6 +66,7 @@ def test_join_matches_comparing_all_pairs(spark, size, percent):
 
 def test_hot_groups_over_split_rings(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_NGRAMS", 2000)
+    monkeypatch.setattr(ngram_join, "LONG_SET", 50)
     pick = random.Random(5)
     frame = words(pick, 60)
     texts = ["all the same"] * 200 + [" ".join(frame + words(pick, pick.randrange(3, 12))) for _ in range(250)]
