@@ -103,3 +103,8 @@ def category_slug(field: str | Column, value: str | Column) -> Column:
     """Indicator column name `<field>_<value>`: '-' to '_', '?' to 'unknown', lower case."""
     v = F.replace(F.replace(_col(value), F.lit("-"), F.lit("_")), F.lit("?"), F.lit("unknown"))
     return F.lower(F.concat(_col(field), F.lit("_"), v))
+
+
+def is_blank(c: str | Column) -> Column:
+    """True for NULL and for the empty text."""
+    return _col(c).isNull() | (_col(c) == F.lit(""))

@@ -38,6 +38,12 @@ def labeled_points(df: DataFrame, features: list[str], label: str = "label") ->
     return assemble(df, features).withColumn("label", F.col(label).cast("double"))
 
 
+def two_classes(df: DataFrame, label: str = "label") -> DataFrame:
+    """Mark a 0/1 label as having two classes, which a trainer cannot see if all its rows have the same one."""
+    classes = {"ml_attr": {"name": label, "type": "nominal", "num_vals": 2}}
+    return df.withColumn(label, F.col(label).alias(label, metadata=classes))
+
+
 def binned_classifier(impurity: str = "entropy", max_depth: int = 5, max_bins: int = 42, seed: int = 42,
                       label: str = "label", features: str = "features") -> DecisionTreeClassifier:
     if max_depth > MAX_BINNED_DEPTH:

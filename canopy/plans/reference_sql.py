@@ -260,6 +260,40 @@ CENSUS_INGEST_CLEAN_SQL = (
          else f"{_trim(_unq(f'p[{i + 1}]'))} AS {f}") for i, f in enumerate(_CENSUS_FIELD_NAMES[:-1]))
     + f" FROM (SELECT file_name, line_no, {_PARTS} AS p, {_LINE} AS t FROM census_lines) WHERE trim(t, ' ') <> ''"
 )
+
+_MEDIANS = {f: f"(SELECT quantile_disc({f}, 0.5) FROM {_CLEAN})" for f in FEATURES}
+_BLANK = {f: f"({f} IS NULL AND {m} IS NOT NULL)" for f, m in _MEDIANS.items()} | {
+    f: f"(coalesce({f}, '') = '')" for f in CATEGORY_FIELDS}
+COMPLETE_TRAINING_TABLE_SQL = (
+    "SELECT record_id, label, "
+    + ", ".join(f"coalesce({f}, {_MEDIANS[f]}) AS {f}" if f in _MEDIANS else f"coalesce(nullif({f}, ''), '?') AS {f}"
+                for f in _CENSUS_FIELD_NAMES[:-1])
+    + f", ({' + '.join(f'{b}::INTEGER' for b in _BLANK.values())})::INTEGER AS filled "
+    f"FROM (SELECT record_id, {CLEAN_COLUMNS} FROM {CURRENT})"
+)
+
+
+def _drift(field: str) -> str:
+    """One field of the comparison between current records and new lines."""
+    numeric = field in FEATURES
+    share = lambda side: f"sum({side}) OVER ({'ORDER BY v' if numeric else 'PARTITION BY v'}) / sum({side}) OVER ()"
+    gap = f"abs({share('o')} - {share('n')})"
+    values = f"(SELECT v, sum(o) AS o, sum(n) AS n FROM b WHERE v IS NOT NULL GROUP BY v)"
+    total = "max(g)" if numeric else "sum(g) / 2"
+    count = lambda side, missing: f"(SELECT coalesce(sum({side}), 0)::BIGINT FROM b WHERE v IS {'' if missing else 'NOT '}NULL)"
+    return (
+        f"(WITH b AS (SELECT {field} AS v, 1 AS o, 0 AS n FROM cur UNION ALL SELECT {field}, 0, 1 FROM fresh) "
+        f"SELECT '{field}' AS feature, {count('o', False)} AS current_values, {count('o', True)} AS current_missing, "
+        f"{count('n', False)} AS new_values, {count('n', True)} AS new_missing, "
+        f"(SELECT CASE WHEN {count('o', False)} > 0 AND {count('n', False)} > 0 THEN {total} END "
+        f"FROM (SELECT {gap} AS g FROM {values})) AS distance)"
+    )
+
+
+NEW_DATA_DRIFT_SQL = (
+    f"WITH cur AS MATERIALIZED {_CLEAN}, fresh AS MATERIALIZED ({CENSUS_INGEST_CLEAN_SQL}) "
+    + " UNION ALL ".join(_drift(f) for f in FEATURES + CATEGORY_FIELDS)
+)
 _NUM_POS = [1, 3, 5, 11, 12, 13]
 VALIDATE_CENSUS_LINES_SQL = (
     "SELECT file_name, line_no, reason, fields FROM (SELECT file_name, line_no, len(p)::INTEGER AS fields, "
@@ -520,4 +554,6 @@ REFERENCE_SQL = {
     "training_error_by_depth": TRAINING_ERROR_BY_DEPTH_SQL,
     "write_replicated": WRITE_REPLICATED_SQL,
     "rename_columns": RENAME_COLUMNS_SQL,
+    "complete_training_table": COMPLETE_TRAINING_TABLE_SQL,
+    "new_data_drift": NEW_DATA_DRIFT_SQL,
 }

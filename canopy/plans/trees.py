@@ -47,7 +47,7 @@ def with_probability(scored: DataFrame) -> DataFrame:
 
 def fit_binned(train: DataFrame, impurity="entropy", max_depth=5, max_bins=42, seed=42):
     """Fit on rows with label and feature columns; the vectors are cached for the fit only."""
-    points = binned_tree.labeled_points(train, FEATURES).select("label", "features")
+    points = binned_tree.two_classes(binned_tree.labeled_points(train, FEATURES).select("label", "features"))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return binned_tree.train_binned(points, impurity, max_depth, max_bins, seed)
