@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from canopy.operators import binned_tree, encoding, evaluation, exact_tree, sampling
-from canopy.session import new_work_path, read_table, task_slots
+from canopy.session import WorkTables, new_work_path, read_table, task_slots
 from canopy.sources import census, libsvm
 
 FEATURES = census.NUMERIC_FEATURES
@@ -175,7 +175,11 @@ def run_metrics(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
 def train_tree_exact(spark: SparkSession, folder: str, max_depth: int = 5, min_samples_split: int = 2,
                      output: str | None = None) -> DataFrame:
     """Grow the exact entropy tree on all clean records; returns (and persists) its nodes."""
-    base = training_base(spark, folder)
+    return _save_exact_tree(training_base(spark, folder), max_depth, min_samples_split, output)
+
+
+def _save_exact_tree(base: DataFrame, max_depth: int = 5, min_samples_split: int = 2, output: str | None = None) -> DataFrame:
+    spark = base.sparkSession
     grown = exact_tree.grow(base, FEATURES, max_depth=max_depth, min_samples_split=min_samples_split)
     nodes = exact_tree.node_table(grown.nodes, FEATURES)
     output = output or new_work_path(spark, "exact_tree")
@@ -185,8 +189,8 @@ def train_tree_exact(spark: SparkSession, folder: str, max_depth: int = 5, min_s
 
 def predict(spark: SparkSession, folder: str) -> DataFrame:
     """Score every complete current record with the exact depth-5 tree."""
-    nodes = train_tree_exact(spark, folder)
-    scored = exact_tree.score_with_tree(training_base(spark, folder), nodes, FEATURES)
+    base = WorkTables(spark, "training-rows").keep(training_base(spark, folder))  # for both training and scoring
+    scored = exact_tree.score_with_tree(base, _save_exact_tree(base), FEATURES)
     return scored.select("record_id", "label", "prediction", "probability")
 
 
