@@ -124,8 +124,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier document, or its own text, had before."""
-    return repeated_units.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Every document without the long passages that an earlier document, or its own text, had before."""
+    return repeated_units.remove_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
