@@ -155,8 +155,11 @@ def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
     dropped; an age that is no int is NULL.  Lines that are empty or hold only
     spaces give no row.  `file_name` is the name of the file, without folders.
     """
-    text = StructType([StructField(f, StringType(), True) for f in CENSUS_FIELDS])
-    files = spark.read.csv(path, schema=text, header=False, mode="PERMISSIVE", quote='"', escape='"')
+    schema = ", ".join(f"{f} string" for f in CENSUS_FIELDS)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    fields = F.from_csv("value", schema, {"mode": "PERMISSIVE", "quote": '"', "escape": '"'})
+    # File names come encoded as in a URL, but with plus signs as they are.
+    name = F.url_decode(F.replace(F.element_at(F.split(F.input_file_name(), "/"), -1), F.lit("+"), F.lit("%2B")))
+    files = lines.select(name.alias("file_name"), fields.alias("fields")).select("file_name", "fields.*")
     age = F.when(F.col("age").rlike(r"^[+-]?[0-9]+\z"), F.col("age").try_cast("int"))
-    named = F.url_decode(F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("file_name")
-    return files.select(named, age.alias("age"), *CENSUS_FIELDS[1:])
+    return files.select("file_name", age.alias("age"), *CENSUS_FIELDS[1:])

@@ -54,3 +54,11 @@ def test_training_order_does_not_depend_on_the_input_partitions(spark):
     df = spark.range(1000).withColumnRenamed("id", "record_id")
     one, many = (trees.spread(df.repartition(n), spark).rdd.glom().collect() for n in (1, 7))
     assert one == many
+
+
+def test_csv_files_keep_their_names_and_lines(spark, tmp_path):
+    for name in ("a+b.csv", "a=b c.csv", "50%25.csv"):
+        (tmp_path / name).write_text('39, x,"1,2"\r\n\n   \n\t\n')
+    found = sorted((r["file_name"], r["age"], r["workclass"], r["fnlwgt"]) for r in census.read_census_csv(spark, str(tmp_path)).collect() if r["age"])
+    assert found == [(name, 39, " x", "1,2") for name in ("50%25.csv", "a+b.csv", "a=b c.csv")]
+    assert census.read_census_csv(spark, str(tmp_path)).count() == 6  # a tab is data

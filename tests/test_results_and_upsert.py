@@ -83,6 +83,43 @@ def test_latest_version_merge_laws(spark):
         assert {(r["record_id"], r["v"]) for r in table.read().collect()} == expected
 
 
+def test_a_merge_writes_its_own_rows_and_parts_are_joined_now_and_then(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    table = LatestVersionTable(spark, f"{checkpoint_root(spark)}/t-{uuid.uuid4().hex}", "record_id", "ingested_at")
+    batch = lambda keys, day: spark.createDataFrame(
+        [(k, t0 + dt.timedelta(days=day), f"{k}-{day}-{uuid.uuid4()}") for k in keys], "record_id long, ingested_at timestamp, v string"
+    )
+    table.merge(batch(range(20_000), 0))
+    expected, lengths = {k: 0 for k in range(20_000)}, []
+    for day in range(1, 9):
+        keys = range(day * 1000, day * 1000 + 4000)
+        before = len(table.parts())
+        table.merge(batch(keys, day))
+        expected |= {k: day for k in keys}
+        lengths.append(len(table.parts()))
+        if lengths[-1] > before:
+            assert spark.read.parquet(table.parts()[-1][1]).count() == len(keys)
+        assert {r["record_id"]: int(r["v"].split("-")[1]) for r in table.read().collect()} == expected
+    assert lengths.count(1) == 1 and max(lengths) > 4
+
+
+def test_run_csv_keeps_every_text(spark):
+    texts = [None, "", " CLOUD ", "a\nb", 'say "x", y', "\\", '\\"', "\t", "NULL", "é"]
+    rows = [(i, 1, "volume", text, "pyspark", 4, 1, 10, 280, None, 0.0, 1e-300, dt.datetime(2026, 4, 5)) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, runs.RUN_SCHEMA)
+    path = runs.write_run_csv(df, f"{checkpoint_root(spark)}/csv-{uuid.uuid4().hex}", "LOCAL")
+    assert sorted(map(tuple, runs.read_run_csv(spark, path).collect())) == rows
+
+
+def test_a_run_without_a_size_is_not_the_first(spark, lines, monkeypatch):
+    more = spark.createDataFrame([(VOLUME, 5, "2,7.0,0,7.0,100,?,500,4"), (CORES, 4, "2,9.0,5000,1000,200000000,")], lines.schema)
+    monkeypatch.setattr(runs, "_lines", lambda s, f: lines.union(more))
+    volume = {r["row_index"]: r["sf_dataset_size"] for r in runs.volume_scaling_report(spark, "unused").collect() if r["file_name"] == VOLUME}
+    assert volume == {0: 1.0, 1: 10.0, 2: 0.5}
+    cores = {r["number_of_cores"]: r["speedup"] for r in runs.core_scaling_report(spark, "unused").collect() if r["file_name"] == CORES}
+    assert cores[4] == 1.0 and cores[8] == 2.0
+
+
 def test_run_csv_round_trip(spark):
     rows = [(1, 1, "volume", "LOCAL", "pyspark", 4, 1, 10, 280, 1.25, None, 0.1 + 0.2,
              dt.datetime(2026, 4, 5, 5, 10, 54, 495115))]
