@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.clean import unit_hash, unit_uniform
+from canopy.operators.distributions import running_totals
+from canopy.session import WorkTables
 
 # Hash buckets used to rank rows: the top 16 bits of the 32-bit hash.
 RANK_BUCKET_BITS = 16
@@ -111,3 +113,20 @@ def stratified_kfold(df: DataFrame, label: str = "label", k: int = 5, seed: int
     ranked = h.join(offsets, same).withColumn("_rank", F.col("_off") + F.row_number().over(order) - 1)
     fold = F.pmod(F.col("_rank"), F.lit(k)).cast("int")
     return ranked.withColumn("fold", fold).drop("_h", "_b", "_label", "_ob", "_off", "_rank")
+
+
+def shuffled_keys(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """Pair every key with another one at random, so that each is the `other` of exactly one (key, other).
+
+    Keys are distinct.  They are numbered in two random orders, and equal numbers meet.
+    """
+    tables, results = WorkTables(df.sparkSession, "random-orders"), WorkTables(df.sparkSession, "shuffled-keys")
+
+    def numbered(name: str) -> DataFrame:
+        place = F.struct(unit_hash(f"{name}-{seed}", key), F.col(key).alias("key"))
+        rows = df.select(F.lit(0).alias("all"), place.alias("place"), F.lit(1).alias("n"))
+        return running_totals(rows, "all", "place", ["n"], tables).select(F.col("place.key").alias(name), "n_upto")
+
+    pairs = results.keep(numbered("own").join(numbered("other"), "n_upto").select(F.col("own").alias(key), "other"))
+    tables.drop()
+    return pairs

@@ -7,11 +7,12 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.clean import unit_uniform, utc_date
-from canopy.operators import binned_tree, evaluation, sampling, versions
+from canopy.operators import binned_tree, encoding, evaluation, sampling, versions
 from canopy.plans.trees import FEATURES, fit_binned, score_binned, spread, training_base, with_probability
 from canopy.session import WorkTables
 from canopy.sources import census
@@ -101,3 +102,39 @@ def monthly_backtest(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     tables.drop()
     schema = "month date, train_rows long, test_rows long, positives long, test_error double, area_under_roc double"
     return spark.createDataFrame(rows, schema)
+
+
+def field_importance(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """How much the held-out error of a tree grows when one field's values are shuffled among the records.
+
+    Categories count by how frequent they are among the training rows.  `tests` is the
+    number of nodes that look at the field.
+    """
+    tables = WorkTables(spark, "importance")
+    clean = census.clean_census(census.current_records(spark, folder)).dropna(subset=FEATURES)
+    data = tables.keep(sampling.random_split(spread(clean, spark), (0.5, 0.5), seed))
+    index = encoding.fit_string_index(data.where("side = 'train'"), census.CATEGORY_FIELDS, trim=False)
+    names = [*FEATURES, *census.CATEGORY_FIELDS]
+    columns = [*FEATURES, *(f"{f}_idx" for f in census.CATEGORY_FIELDS)]
+    values = F.array(*[F.col(c).cast("double") for c in columns]).alias("values")
+    data = tables.keep(index.transform(data, trim=False).select("record_id", "side", F.col("label").cast("double").alias("label"), values))
+    train, test = (data.where(F.col("side") == side) for side in ("train", "test"))
+    schema = "feature string, tests int, test_rows long, positives long, test_error double, shuffled_error double"
+    if not (train.take(1) and test.take(1)):
+        return spark.createDataFrame([], schema)
+    points = spread(train, spark).select("label", array_to_vector("values").alias("features"))
+    model = binned_tree.train_binned(binned_tree.two_classes(points), seed=seed)
+    nodes = binned_tree.node_rows(spark, binned_tree.persist_model(spark, model, "importance_tree"), names)
+
+    others = test.select(F.col("record_id").alias("other"), F.col("values").alias("other_values"))
+    rows = test.join(sampling.shuffled_keys(test, "record_id", seed), "record_id").join(others, "other")
+    # Field -1 stands for the rows as they are.
+    rows = rows.withColumn("field", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
+    mixed = F.transform("values", lambda v, i: F.when(i == F.col("field"), F.get("other_values", i)).otherwise(v))
+    scored = model.transform(rows.select("field", "label", array_to_vector(mixed).alias("features")))
+    wrong = F.avg((F.col("label") != F.col("prediction")).cast("int"))
+    found = {r["field"]: r for r in scored.groupBy("field").agg(F.count("*").alias("n"), F.sum("label").alias("p"), wrong.alias("e")).collect()}
+    tables.drop()
+    tests = [node["feature"] for node in nodes]
+    result = [(f, tests.count(f), found[i]["n"], int(found[i]["p"]), found[-1]["e"], found[i]["e"]) for i, f in enumerate(names)]
+    return spark.createDataFrame(result, schema)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators import versions
+from canopy.operators import sampling, versions
 from canopy.plans import comparisons
 from canopy.session import read_table
 from canopy.sources import census
@@ -85,6 +85,22 @@ def test_learning_curve_grows_by_nested_shares(spark, folder):
     assert found[0]["test_error"] - found[0]["train_error"] > found[-1]["test_error"] - found[-1]["train_error"]
 
 
+def test_shuffling_pairs_every_key_once(spark):
+    pairs = sampling.shuffled_keys(spark.range(500).repartition(4), "id").collect()
+    assert sorted(r["id"] for r in pairs) == sorted(r["other"] for r in pairs) == list(range(500))
+    assert sum(r["id"] == r["other"] for r in pairs) < 10
+
+
+def test_only_tested_fields_matter(spark, folder):
+    found = comparisons.field_importance(spark, folder).collect()
+    assert [r["feature"] for r in found] == [*census.NUMERIC_FEATURES, *census.CATEGORY_FIELDS]
+    assert len({(r["test_rows"], r["positives"], r["test_error"]) for r in found}) == 1
+    assert 0 < sum(r["tests"] for r in found) <= 31
+    assert all(r["shuffled_error"] == r["test_error"] for r in found if not r["tests"])
+    assert found[0]["test_error"] < found[0]["positives"] / found[0]["test_rows"]
+    assert max(r["shuffled_error"] for r in found) > found[0]["test_error"] + 0.01
+
+
 def write_census(spark, path, labels):
     """A made-up census with one clean record per label, collected over two months."""
     rows = [(i, 1, at(i % 50), at(i % 50, 1), 20 + i % 40, label) for i, label in enumerate(labels)]
