@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.clean import is_blank
-from canopy.operators import distributions
+from canopy.operators import distributions, raking
 from canopy.session import WorkTables, read_table
 from canopy.sources import census
 
@@ -41,3 +41,22 @@ def new_data_drift(spark: SparkSession, folder: str) -> DataFrame:
     found = distributions.distances(current, new, census.NUMERIC_FEATURES, census.CATEGORY_FIELDS)
     names = {"left_values": "current_values", "left_missing": "current_missing", "right_values": "new_values", "right_missing": "new_missing"}
     return found.withColumnsRenamed(names)
+
+
+# The survey's controls: its weights add up to the population in the cells of each.
+WEIGHT_CONTROLS = [["native_country", "sex", "age_group"], ["race", "sex", "age_group"]]
+
+
+def weight_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight newly received survey files to the population of the current records, so that totals compare.
+
+    People above 16 with a survey weight (fnlwgt) above 1 take part, as in the survey itself.
+    """
+    def weighted(clean: DataFrame) -> DataFrame:
+        known = {f: F.when(is_blank(f), UNKNOWN).otherwise(F.col(f)) for f in ("native_country", "race", "sex")}
+        rows = clean.where("age > 16 AND fnlwgt > 1").withColumns(known)
+        return rows.withColumns({"age_group": F.floor(F.col("age") / 10), "weight": F.col("fnlwgt").cast("double")})
+
+    new = weighted(census.clean_census_lines(read_table(spark, folder, "census_lines")))
+    current = weighted(census.clean_census(census.current_records(spark, folder)))
+    return raking.rake(new, current, WEIGHT_CONTROLS).select("file_name", "line_no", "weight")
