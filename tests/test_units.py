@@ -261,21 +261,17 @@ def test_joint_growth_scores_like_separate_trees(spark):
     rows = [(i, rnd.randint(0, 20), rnd.randint(0, 4), i % 3) for i in range(240)]
     rows = [(i, a, b, f, 1 if (a > 9) ^ (rnd.random() < 0.25) else 0) for i, a, b, f in rows]
     df = spark.createDataFrame(rows, "record_id int, a int, b int, fold int, label int")
-    splits = [2, 7]
-    trees = F.array(*[F.lit(t) for t in range(3 * len(splits))])
-    joint = df.select("*", F.explode(trees).alias("tree")).withColumn(
-        "role", F.when(F.floor(F.col("tree") / len(splits)) == F.col("fold"), "eval").otherwise("train"))
-    grown = exact_tree.grow(joint, ["a", "b"], max_depth=6, tree_col="tree", role_col="role",
-                            tree_min_split={f * 2 + i: s for f in range(3) for i, s in enumerate(splits)})
+    splits = (2, 7, 60)
+    grown = exact_tree.grow_folds(df, ["a", "b"], 3, max_depth=6, min_samples_splits=splits)
     by_tree = {}
     for r in grown.evaluation.collect():
-        by_tree.setdefault(r["tree"], {})[r["depth"]] = r.asDict()
+        by_tree.setdefault((r["tree"], r["min_samples_split"]), {})[r["depth"]] = r.asDict()
     for f in range(3):
-        for i, m in enumerate(splits):
+        for m in splits:
             for depth in (1, 6):
                 single = exact_tree.grow(df.where(F.col("fold") != f), ["a", "b"], max_depth=depth,
                                          min_samples_split=m)
                 nodes = exact_tree.node_table(single.nodes, ["a", "b"])
                 held = exact_tree.score_with_tree(df.where(F.col("fold") == f), nodes, ["a", "b"])
                 acc = held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-                assert heldout_accuracy(by_tree[f * 2 + i], depth) == pytest.approx(acc)
+                assert heldout_accuracy(by_tree[f, m], depth) == pytest.approx(acc)
