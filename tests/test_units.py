@@ -209,14 +209,14 @@ def _brute_tree(rows, nfeat, max_depth, min_split):
 
 
 @pytest.mark.parametrize("route_limit", [exact_tree.ROUTE_BY_EXPRESSION_DEPTH, 0])
-@pytest.mark.parametrize("seed", [1, 2])
-def test_exact_tree_matches_brute_force(spark, seed, route_limit, monkeypatch):
+@pytest.mark.parametrize("seed, local_rows", [(1, 0), (2, 60), (3, 1000)])
+def test_exact_tree_matches_brute_force(spark, seed, local_rows, route_limit, monkeypatch):
     monkeypatch.setattr(exact_tree, "ROUTE_BY_EXPRESSION_DEPTH", route_limit)
     rnd = random.Random(seed)
     rows = [(rnd.randint(0, 6), rnd.randint(0, 3), rnd.randint(0, 40), 0) for _ in range(150)]
     rows = [(a, b, c, 1 if (a > 3) ^ (rnd.random() < 0.2) else 0) for a, b, c, _ in rows]
     df = spark.createDataFrame(rows, "a int, b int, c int, label int")
-    grown = exact_tree.grow(df, ["a", "b", "c"], max_depth=4, min_samples_split=3).nodes.collect()
+    grown = exact_tree.grow(df, ["a", "b", "c"], max_depth=4, min_samples_split=3, local_rows=local_rows).nodes.collect()
     got = {r["node_id"]: (r["depth"], r["feature_index"], r["threshold"], r["rows"], r["positives"],
                           r["prediction"]) for r in grown}
     assert got == _brute_tree(rows, 3, 4, 3)
@@ -229,7 +229,7 @@ def test_exact_tree_is_the_same_for_any_value_ranges(spark, ranges, monkeypatch)
     rows = [(rnd.random() * 10, rnd.choice([0.0, 0.0, 0.0, 1.5, 1e9])) for _ in range(120)]
     rows = [(a, b, 1 if (a > 6) ^ (rnd.random() < 0.2) else 0) for a, b in rows]
     df = spark.createDataFrame(rows, "a double, b double, label int")
-    grown = exact_tree.grow(df, ["a", "b"], max_depth=3).nodes.collect()
+    grown = exact_tree.grow(df, ["a", "b"], max_depth=3, local_rows=0).nodes.collect()
     got = {r["node_id"]: (r["depth"], r["feature_index"], r["threshold"], r["rows"], r["positives"],
                           r["prediction"]) for r in grown}
     assert got == _brute_tree(rows, 2, 3, 2)
@@ -254,7 +254,8 @@ def test_truncated_depth_matches_shallower_growth(spark):
     assert errors == sorted(errors, reverse=True)
 
 
-def test_joint_growth_scores_like_separate_trees(spark):
+@pytest.mark.parametrize("local_rows", [0, 50])
+def test_joint_growth_scores_like_separate_trees(spark, local_rows):
     from canopy.plans.tuning import heldout_accuracy
 
     rnd = random.Random(5)
@@ -262,7 +263,7 @@ def test_joint_growth_scores_like_separate_trees(spark):
     rows = [(i, a, b, f, 1 if (a > 9) ^ (rnd.random() < 0.25) else 0) for i, a, b, f in rows]
     df = spark.createDataFrame(rows, "record_id int, a int, b int, fold int, label int")
     splits = (2, 7, 60)
-    grown = exact_tree.grow_folds(df, ["a", "b"], 3, max_depth=6, min_samples_splits=splits)
+    grown = exact_tree.grow_folds(df, ["a", "b"], 3, max_depth=6, min_samples_splits=splits, local_rows=local_rows)
     by_tree = {}
     for r in grown.evaluation.collect():
         by_tree.setdefault((r["tree"], r["min_samples_split"]), {})[r["depth"]] = r.asDict()
