@@ -13,6 +13,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -30,10 +31,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE, MIN_ACCESS = 8, 16
 
-# A name, a sign of assignment, and operands joined by plus signs.
-OPERAND = r"""(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z0-9_/.$@%^&*!~-]+)"""
-PAIR = re.compile(rf"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*)["'\]]*[ \t]*(?::=|=>|[:=])[ \t]*({OPERAND}(?:[ \t]*\+[ \t]*{OPERAND})*)""")
-OPERANDS = re.compile(OPERAND)
+# The left side of an assignment, with its sign; a type may stand between (`key: str = ...`).
+HEAD = re.compile(
+    r"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*)["'`\]]*[ \t]*(?::[ \t]*([A-Za-z_][A-Za-z0-9_.\[\]|]*)[ \t]*=(?![=>])|:=|=>|=(?!=)|:)"""
+)
+# The right side: brackets and calls that may open it, literals and names, and what joins them.
+OPENING = re.compile(r"([A-Za-z_][A-Za-z0-9_.]*)?\(\s*")
+QUOTED = re.compile(
+    r'''"""(?P<a>[\s\S]*?)"""|\'{3}(?P<b>[\s\S]*?)\'{3}|`(?P<c>[^`]*)`'''
+    r'''|"(?P<d>[^"\\\n]*(?:\\.[^"\\\n]*)*)"|\'(?P<e>[^\'\\\n]*(?:\\.[^\'\\\n]*)*)\''''
+)
+BARE = re.compile(r"[A-Za-z0-9_/.$@%^&*!~-]+")
+BLANKS = re.compile(r"[ \t]*")
+PLUS = re.compile(r"[ \t]*\+[ \t]*")
+PLUS_IN_BRACKETS = re.compile(r"""\s*\+\s*|\s*(?=["'`])""")
+# Calls that take the name of a value, not the value.
+LOOKUPS = {"get", "getenv", "env", "environ", "getpass", "input", "prompt", "read", "load", "fetch", "find", "lookup"}
 NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -54,8 +67,11 @@ class Span(NamedTuple):
 
 
 def name_score(name: str) -> float:
-    """Sum of the weights of the words in a name, 1 at most."""
-    return min(1.0, sum(SENSITIVE.get(word.lower(), 0.0) for word in WORD.findall(name)))
+    """Sum of the weights of the words in a name, 1 at most; `pass` means a password only beside other words."""
+    words = [word.lower() for word in WORD.findall(name)]
+    if len(words) > 1 and "pass" in words:
+        return 1.0
+    return min(1.0, sum(SENSITIVE.get(word, 0.0) for word in words))
 
 
 def randomness(literal: str) -> float:
@@ -64,18 +80,42 @@ def randomness(literal: str) -> float:
     return min(1.0, -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values()) / 3)
 
 
+def operands(text: str, at: int) -> Iterator[tuple[int, int, int]]:
+    """Start and end of each literal or name of the value at a place, and where its quotes end (0 without quotes)."""
+    at, inside = BLANKS.match(text, at).end(), False
+    while True:
+        while opening := OPENING.match(text, at):
+            if opening[1] and opening[1].rpartition(".")[2].lower() in LOOKUPS:
+                return
+            at, inside = opening.end(), True
+        if quoted := QUOTED.match(text, at):
+            at = quoted.end()
+            yield *quoted.span(quoted.lastgroup), at
+        elif bare := BARE.match(text, at):
+            at = bare.end()
+            yield *bare.span(), 0
+        else:
+            return
+        joined = (PLUS_IN_BRACKETS if inside else PLUS).match(text, at)
+        if not joined:
+            return
+        at = joined.end()
+
+
 def named_literals(text: str) -> list[Span]:
     """Literals that sensitive names hold, directly or through constants."""
     literals: dict[str, set[tuple[int, int]]] = {}  # what each name holds
     takes: dict[str, set[str]] = {}  # the names whose value it takes
-    for found in PAIR.finditer(text):
-        for operand in OPERANDS.finditer(text, *found.span(2)):
-            start, end = operand.span()
-            if text[start] in "\"'":
-                start, end = start + 1, end - 1
-            elif NAME.fullmatch(operand[0]):
-                takes.setdefault(found[1], set()).add(operand[0])
-            literals.setdefault(found[1], set()).add((start, end))
+    quotes_end = 0
+    for head in HEAD.finditer(text):
+        if head.start() < quotes_end:
+            continue  # inside a literal
+        for start, end, closed in operands(text, head.end()):
+            quotes_end = max(quotes_end, closed)
+            for name in filter(None, head.groups()):  # in `note: key=value`, what looks like a type is a name
+                literals.setdefault(name, set()).add((start, end))
+                if not closed and NAME.fullmatch(text, start, end):
+                    takes.setdefault(name, set()).add(text[start:end])
     reached = {name: name_score(name) for name in literals}
     waiting = [name for name in reached if reached[name] >= THRESHOLD]
     while waiting:  # a constant is as sensitive as the most sensitive name that takes its value
