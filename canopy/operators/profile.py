@@ -79,8 +79,10 @@ def row_count(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and distinct rows (NULLs equal) of each named table."""
     parts = []
     for name, df in tables.items():
-        # One grouping by the whole row gives both counts in a single shuffle.
-        per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        # One grouping by 128 bits for each row gives both counts in a single shuffle, of narrow rows.
+        values = [F.col(f"`{c}`") for c in df.columns]
+        values += [value.isNull() for value in values]  # the hash itself passes over NULLs
+        per_row = df.groupBy(*[F.xxhash64(F.lit(seed), *values).alias(f"_h{seed}") for seed in (1, 2)]).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_row.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
