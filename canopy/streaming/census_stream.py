@@ -43,16 +43,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(batch: DataFrame, table: str, keys: list[str] = KEYS, day_col: str = "ingest_day") -> None:
-    """Append rows whose keys the table lacks, reading only the batch's day partitions."""
+    """Append rows whose keys the table lacks, looking only into the batch's own days.
+
+    Days that the table lacks need no comparison, so a batch costs the same however
+    many days are stored.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        days = [r[0] for r in batch.select(day_col).distinct().collect()]
-        if not days:
+        folders = [f"{table}/{day_col}={r[0]}" for r in batch.select(day_col).distinct().collect()]
+        if not folders:
             return
-        new = batch
-        if _exists(spark, table):
-            stored = spark.read.schema(batch.schema).parquet(table).where(F.col(day_col).isin(days)).select(*keys)
+        new, known = batch, [folder for folder in folders if _exists(spark, folder)]
+        if known:
+            stored = spark.read.schema(batch.drop(day_col).schema).parquet(*known).select(*keys)
             new = batch.join(stored, on=keys, how="left_anti")
         new.write.mode("append").partitionBy(day_col).parquet(table)
     finally:
