@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canopy.functions.clean import utc_date
 from canopy.operators import exact_tree
 from canopy.plans.upsert import LatestVersionTable
+from canopy.session import task_slots
 from canopy.sources import census
 
 KEYS = ["record_id", "ingested_at"]
@@ -102,9 +103,21 @@ def daily_class_counts(stream: DataFrame, lateness: str = "7 days") -> DataFrame
 
 
 def start_daily_counts(stream: DataFrame, table: str, checkpoint: str, lateness: str = "7 days") -> StreamingQuery:
-    return (daily_class_counts(stream, lateness).writeStream.outputMode("append").format("parquet")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    """Append closed days to `table`.
+
+    Every batch stores the state of every shuffle partition, whether it changed or not,
+    so a new query has no more partitions than the cluster runs tasks at once.  The
+    number stays with the checkpoint.
+    """
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(name)
+    conf.set(name, min(int(partitions), task_slots(stream.sparkSession)))
+    try:
+        return (daily_class_counts(stream, lateness).writeStream.outputMode("append").format("parquet")
+                .option("path", table).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
+    finally:
+        conf.set(name, partitions)  # the started query has a copy of its own
 
 
 def start_scoring(stream: DataFrame, nodes_path: str, table: str, checkpoint: str) -> StreamingQuery:
