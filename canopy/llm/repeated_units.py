@@ -7,8 +7,7 @@ with fewer.  Of all equal passages in the corpus the earliest one stays: that of
 the smallest document key, then the first in its text.
 
 `remove_repeats` takes lines or paragraphs as units.  `remove_passages` finds long
-passages wherever they start: its units are pieces of a fixed number of words that
-begin at words chosen by their content, so equal passages have equal pieces.
+passages wherever they start: its units are all runs of a fixed number of words.
 """
 
 from __future__ import annotations
@@ -78,29 +77,58 @@ def find_passages(texts: list[str], separator: str, min_words: int) -> pd.DataFr
     return pd.DataFrame(columns)
 
 
-ANCHORS = 8  # one in so many words begins a piece
+MARK_WORDS = 16  # words of a mark: with fewer, more runs are compared in vain
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def find_pieces(texts: list[str], words: int) -> pd.DataFrame:
-    """Pieces of `words` words that begin at chosen words; the columns are those of `find_passages`."""
+def _chained(hashes: np.ndarray, first: np.ndarray, words: int, seed: int) -> np.ndarray:
+    """A digest of the `words` words from each place in `first`."""
+    digest = np.zeros(len(first), dtype=np.uint64)
+    for place in range(words):
+        digest = mix(digest * STEP + hashes[first + place] + np.uint64(seed))
+    return digest
+
+
+def _windows(texts: list[str], words: int) -> tuple[np.ndarray, ...]:
+    """Every run of `words` words in a text: its text, first word, mark and the mark's place; then the words' hashes, starts and ends, and the texts' starts.
+
+    The mark is the smallest digest of a few words in a row inside the run, so equal
+    runs have equal marks, and neighbours mostly share theirs.
+    """
     codes, begin = code_points([text + " " for text in texts])
     word_starts, word_ends = runs((codes > 32) & (codes != 0xA0))
     letters = lower_letters()[codes]
     hashes = word_hashes(np.where(letters > 0, letters, codes), word_starts, word_ends)
     text = np.searchsorted(begin, word_starts, side="right") - 1
     first = np.arange(max(0, len(hashes) - words + 1))
-    chosen = mix(hashes[:-1] * STEP + hashes[1:]) % np.uint64(ANCHORS) == 0
-    first = first[(text[first] == text[first + words - 1]) & np.append(chosen, False)[first]]
-    after = np.append(word_starts, len(codes))[first + words]  # a piece takes the white space behind it along
-    last = np.append(text, -1)[first + words] != text[first]
-    ends = np.where(last, word_ends[first + words - 1], after)
-    columns = {"text": text[first], "start": word_starts[first] - begin[text[first]], "end": ends - begin[text[first]]}
+    size = min(MARK_WORDS, words)
+    marks = _chained(hashes, np.arange(max(0, len(hashes) - size + 1)), size, 0)
+    first = first[text[first] == text[first + words - 1]]
+    places = first
+    if len(first):
+        places = first + np.lib.stride_tricks.sliding_window_view(marks, words - size + 1)[first].argmin(axis=1)
+    return text[first], first, marks[places], places, hashes, word_starts, word_ends, begin
+
+
+def find_marks(texts: list[str], words: int) -> pd.DataFrame:
+    """The marks of all runs of `words` words: text and mark, once for each place."""
+    text, _, marks, places, *_ = _windows(texts, words)
+    new = np.diff(places, prepend=-1) != 0
+    return pd.DataFrame({"text": text[new], "mark": marks[new].view(np.int64)})
+
+
+def find_pieces(texts: list[str], words: int, marks: list[np.ndarray]) -> pd.DataFrame:
+    """Every run of `words` words that has one of its text's `marks`; the columns are those of `find_passages`."""
+    text, first, own, _, hashes, word_starts, word_ends, begin = _windows(texts, words)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    kept = [np.isin(own[a:b].view(np.int64), found) for a, b, found in zip(bounds[:-1], bounds[1:], marks, strict=True)]
+    kept = np.concatenate([np.zeros(0, dtype=bool), *kept])
+    text, first = text[kept], first[kept]
+    after = np.append(word_starts, begin[-1])[first + words]  # a piece takes the white space behind it along
+    ends = np.where(after >= begin[text + 1], word_ends[first + words - 1], after)
+    columns = {"text": text, "start": word_starts[first] - begin[text], "end": ends - begin[text]}
     for i in (1, 2):
-        digest = np.zeros(len(first), dtype=np.uint64)
-        for place in range(words):
-            digest = mix(digest * STEP + hashes[first + place] + np.uint64(i))
-        columns[f"digest{i}"] = digest.view(np.int64)
+        columns[f"digest{i}"] = _chained(hashes, first, words, i).view(np.int64)
     return pd.DataFrame(columns)
 
 
@@ -163,35 +191,55 @@ def remove_repeats(
     already named `removed` is replaced.
     """
     find = lambda texts: find_passages(texts, separator, min_words)
-    return _remove(docs, find, lambda texts, repeated: units_inside(texts, repeated, separator), separator, key, text)
+    choose = lambda texts, repeated: units_inside(texts, repeated, separator)
+    return _remove(docs, _texts(docs, key, text), find, choose, separator, key, text, WorkTables(docs.sparkSession, "repeated-units"))
 
 
 def remove_passages(docs: DataFrame, words: int = 28, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove long passages that have an equal one earlier in the corpus, wherever in a text they start and end.
 
-    Of a repeated passage, all pieces of `words` words go that begin at its chosen
-    words, about every eighth, with the white space behind them; a few words at its
-    ends can stay.  Shorter repeats are left alone, also if they are whole texts.  Keys,
+    Every run of `words` words that the corpus had before goes, with the white space
+    behind it.  Shorter repeats are left alone, also if they are whole texts.  Keys,
     null texts and the column `removed` are as in `remove_repeats`.
+
+    Runs are compared only if their mark, a few words inside them, is found in more
+    than one place; equal runs always have equal marks.
     """
-    return _remove(docs, lambda texts: find_pieces(texts, words), merged, "", key, text)
+    tables = WorkTables(docs.sparkSession, "passage-marks")
+    rows = _texts(docs, key, text)
+    marks = rows.mapInPandas(_found(lambda texts: find_marks(texts, words)), "mark long, id long")
+    marks = tables.keep(marks).repartition("mark")
+    shared = marks.groupBy("mark").agg(F.count("id").alias("uses")).filter("uses > 1").select("mark")
+    shared = marks.join(shared, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    find = lambda texts, marks: find_pieces(texts, words, marks)
+    return _remove(docs, rows.join(shared, "id"), find, merged, "", key, text, tables)
 
 
-def _remove(docs: DataFrame, find: Callable, choose: Callable, separator: str, key: str, text: str) -> DataFrame:
-    """Remove what `choose` makes of the repeated spans that `find` gives for texts."""
-    tables = WorkTables(docs.sparkSession, "repeated-units")
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.filter(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+
+
+def _found(find: Callable) -> Callable:
+    """A function of batches with id, text and what else `find` takes, giving what it finds with the id."""
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["id"].to_numpy()
+            more = [batch[name].tolist() for name in batch if name not in ("id", "text")]
             for a, b in slices(texts):
-                found = find(texts[a:b])
+                found = find(texts[a:b], *(column[a:b] for column in more))
                 yield found.assign(id=keys[a:b][found["text"]]).drop(columns="text")
 
-    rows = docs.filter(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return passages
+
+
+def _remove(
+    docs: DataFrame, rows: DataFrame, find: Callable, choose: Callable, separator: str, key: str, text: str, tables: WorkTables
+) -> DataFrame:
+    """Remove what `choose` makes of the repeated spans that `find` gives for `rows`; `tables` are dropped."""
     schema = "start int, end int, digest1 long, digest2 long, id long"
     digest = ["digest1", "digest2"]
-    rows = tables.keep(rows.mapInPandas(passages, schema)).repartition(*digest)  # one shuffle for both uses
+    rows = tables.keep(rows.mapInPandas(_found(find), schema)).repartition(*digest)  # one shuffle for both uses
     place = F.struct("id", "start", "end")
     firsts = rows.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("uses")).filter("uses > 1")
     # A passage that overlaps its first occurrence loses only what lies behind that.

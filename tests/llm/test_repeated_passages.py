@@ -52,6 +52,7 @@ def test_only_long_repeats_go_and_wherever_they_start(spark):
         gone = {w for w, (a, b) in enumerate(places) if any(start <= a and b <= end for start, end in own)}
         assert gone <= repeated
         assert bool(own) <= bool(repeated)
+        assert gone == repeated or i >= 160  # a text that only repeats itself keeps its first words
         if i < 160 and repeated & set(range(*planted[i])):
             start, end = planted[i]
             shares.append(len(gone & set(range(start, end))) / (end - start))
