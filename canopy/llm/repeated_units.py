@@ -236,10 +236,15 @@ def _found(find: Callable) -> Callable:
 def _remove(
     docs: DataFrame, rows: DataFrame, find: Callable, choose: Callable, separator: str, key: str, text: str, tables: WorkTables
 ) -> DataFrame:
-    """Remove what `choose` makes of the repeated spans that `find` gives for `rows`; `tables` are dropped."""
+    """Remove what `choose` makes of the repeated spans that `find` gives for `rows`.
+
+    `tables` are those that `rows` is made from; they are dropped once they are read.
+    """
     schema = "start int, end int, digest1 long, digest2 long, id long"
     digest = ["digest1", "digest2"]
-    rows = tables.keep(rows.mapInPandas(_found(find), schema)).repartition(*digest)  # one shuffle for both uses
+    found = WorkTables(docs.sparkSession, "passages")
+    rows = found.keep(rows.mapInPandas(_found(find), schema)).repartition(*digest)  # one shuffle for both uses
+    tables.drop()
     place = F.struct("id", "start", "end")
     firsts = rows.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("uses")).filter("uses > 1")
     # A passage that overlaps its first occurrence loses only what lies behind that.
@@ -247,7 +252,7 @@ def _remove(
     repeats = rows.join(firsts, digest).filter(place != F.col("first")).select("id", start.alias("start"), "end")
     repeated = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
     repeated = WorkTables(docs.sparkSession, "repeated-unit-places").keep(repeated)
-    tables.drop()
+    found.drop()
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
