@@ -64,8 +64,18 @@ def append_new(batch: DataFrame, table: str, keys: list[str] = KEYS, day_col: st
         batch.unpersist()
 
 
+def _deliveries(batch: DataFrame) -> DataFrame:
+    """Each delivery of a batch once, in as many parts as the cluster runs tasks at once.
+
+    Every part writes a file for each of its days, so more parts would only make more
+    tasks and files.
+    """
+    parts = task_slots(batch.sparkSession)
+    return batch.where(F.col("record_id").isNotNull()).repartition(parts, *KEYS).dropDuplicates(KEYS)
+
+
 def _clean_batch(batch: DataFrame) -> DataFrame:
-    deduped = batch.where(F.col("record_id").isNotNull()).dropDuplicates(KEYS)
+    deduped = _deliveries(batch)
     clean = census.clean_census(deduped, keep=["record_id", "ingested_at", "office_id", "collected_at"])
     return clean.withColumn("ingest_day", utc_date("ingested_at"))
 
@@ -127,8 +137,7 @@ def start_scoring(stream: DataFrame, nodes_path: str, table: str, checkpoint: st
     rows = spark.createDataFrame(nodes.collect(), nodes.schema)
 
     def score(df: DataFrame, _id: int) -> None:
-        deduped = df.where(F.col("record_id").isNotNull()).dropDuplicates(KEYS)
-        numeric = census.numeric_census(deduped, keep=KEYS).dropna(subset=census.NUMERIC_FEATURES)
+        numeric = census.numeric_census(_deliveries(df), keep=KEYS).dropna(subset=census.NUMERIC_FEATURES)
         scored = exact_tree.score_with_tree(numeric, rows, census.NUMERIC_FEATURES).select(
             *KEYS, "prediction", "probability", utc_date("ingested_at").alias("ingest_day")
         )

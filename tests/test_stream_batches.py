@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 from canopy.session import task_slots
+from canopy.sources import census
 from canopy.streaming import census_stream
 
 SCHEMA = "record_id long, ingested_at timestamp, office_id long, collected_at timestamp, label string"
@@ -40,3 +41,19 @@ def test_daily_counts_keep_no_more_parts_than_tasks_run(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [(7, dt.date(2026, 1, 1), 2, 1)]
     parts = [p for p in Path(tmp_path, "progress", "state", "0").iterdir() if p.name.isdigit()]
     assert len(parts) == task_slots(spark)
+
+
+def test_a_batch_is_written_in_no_more_parts_than_tasks_run(spark, tmp_path):
+    rows = [(key, at(1), 7, at(1), " >50K") for key in range(500)]
+    answers = ["age int", *(f"{name} string" for name in census.CENSUS_FIELDS[1:-1])]
+    filled = ", ".join([SCHEMA, *answers])
+    spark.createDataFrame([(*row, 30, *["1"] * (len(answers) - 1)) for row in rows], filled).write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * task_slots(spark))
+    try:
+        stream = census_stream.delivery_stream(spark, f"{tmp_path}/in", filled, files_per_batch=100)
+        census_stream.start_clean(stream, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 500
+    assert len(list(Path(tmp_path, "out").glob("ingest_day=*/*.parquet"))) <= task_slots(spark)
