@@ -28,7 +28,7 @@ def test_a_batch_looks_into_its_own_days_only(spark, tmp_path):
 
 def test_daily_counts_keep_no_more_parts_than_tasks_run(spark, tmp_path):
     rows = [(1, at(1), 7, at(1), " >50K"), (2, at(1), 7, at(1), "<=50K"), (None, at(3), None, at(30), None)]
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/in")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in")  # one file, as files written at once have no order
     before = spark.conf.get("spark.sql.shuffle.partitions")
     many = task_slots(spark) + 5
     spark.conf.set("spark.sql.shuffle.partitions", many)
