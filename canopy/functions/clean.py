@@ -1,18 +1,19 @@
 """Column expressions used to clean raw survey answers.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation and need no Python worker.
+All of them are built-in Spark expressions, so they need no Python worker.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number, optionally signed, optionally followed by a point and more
 # digits; or a signed fraction with no integer digits ('.5').  `\z` anchors at
 # the true end of input (Java's `$` also matches before a final line break).
-_WITH_INT_PART = r"^[+-]?[0-9]+([.][0-9]*)?\z"
+_WITH_INT_PART = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 _ONLY_FRACTION = r"^[+-]?[.][0-9]+\z"
 _SIGNED_DIGITS = r"^-?[0-9]+\z"
 
@@ -27,6 +28,15 @@ def utc_date(timestamp: str | Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used.
+
+    Written out, an expression in an expression grows with every level, until the code
+    that Spark generates for a row is too long for the JVM to compile.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def trim_spaces(c: str | Column) -> Column:
     """Remove leading and trailing U+0020 spaces only (tabs, NBSP stay)."""
     return F.trim(_col(c))
@@ -40,13 +50,11 @@ def lenient_int(c: str | Column) -> Column:
     value outside the signed 32-bit range, becomes NULL ('?', '', '1e3',
     '3000000000').  ANSI mode stays on: `try_cast` never raises.
     """
-    t = trim_spaces(c)
-    int_part = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return (
-        F.when(t.rlike(_WITH_INT_PART), int_part.try_cast("int"))
-        .when(t.rlike(_ONLY_FRACTION), F.lit(0))
-        .otherwise(F.lit(None).cast("int"))
-    )
+    def number(t: Column) -> Column:
+        int_part = F.regexp_extract(t, _WITH_INT_PART, 1)  # empty, and so NULL as an int, without a match
+        return F.coalesce(int_part.try_cast("int"), F.when(t.rlike(_ONLY_FRACTION), F.lit(0)))
+
+    return once(trim_spaces(c), number)
 
 
 def is_number_text(c: str | Column) -> Column:
@@ -67,9 +75,11 @@ def binary_label(c: str | Column, positive: str = ">50K") -> Column:
 
 def unquote(c: str | Column) -> Column:
     """Trim spaces; a value wrapped in double quotes loses them."""
-    t = trim_spaces(c)
-    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-    return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+    def inner(t: Column) -> Column:
+        quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+        return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+
+    return once(trim_spaces(c), inner)
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:

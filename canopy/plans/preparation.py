@@ -58,5 +58,7 @@ def weight_new_files(spark: SparkSession, folder: str) -> DataFrame:
         return rows.withColumns({"age_group": F.floor(F.col("age") / 10), "weight": F.col("fnlwgt").cast("double")})
 
     new = weighted(census.clean_census_lines(read_table(spark, folder, "census_lines")))
+    new = new.select("file_name", "line_no", "weight", *dict.fromkeys(sum(WEIGHT_CONTROLS, [])))
+    new = WorkTables(spark, "new-files").keep(new)  # for both fitting and weighting
     current = weighted(census.clean_census(census.current_records(spark, folder)))
     return raking.rake(new, current, WEIGHT_CONTROLS).select("file_name", "line_no", "weight")

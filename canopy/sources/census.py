@@ -105,7 +105,8 @@ def clean_numeric_current(spark: SparkSession, folder: str, drop_nulls: bool = T
 
 def _line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Strip one trailing CR, drop empty lines, split on every comma."""
-    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    line = F.col(line_col)
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
         lines.withColumn("_text", text)
         .where(F.col("_text") != "")
@@ -136,15 +137,14 @@ def clean_census_lines(lines: DataFrame, keys: list[str] | None = None) -> DataF
     """
     keys = keys if keys is not None else ["file_name", "line_no"]
     parts = _line_fields(lines).where(F.trim("_text") != "")
-    fields = {f: unquote(F.get(F.col("_parts"), i)) for i, f in enumerate(CENSUS_FIELDS)}
+    # As the output of a generator, a line is split once, however often later expressions use its fields.
+    rows = parts.select(*keys, F.explode(F.array(F.transform("_parts", unquote))).alias("_fields"))
+    rows = rows.select(*keys, *[F.get("_fields", F.lit(i)).alias(f) for i, f in enumerate(CENSUS_FIELDS)])
     cols = [F.col(k) for k in keys]
-    cols.append(binary_label(fields["label"], POSITIVE_CLASS).alias("label"))
+    cols.append(binary_label("label", POSITIVE_CLASS).alias("label"))
     for f in CENSUS_FIELDS[:-1]:
-        if f == "age" or f in NUMERIC_TEXT_FIELDS:
-            cols.append(lenient_int(fields[f]).alias(f))
-        else:
-            cols.append(trim_spaces(fields[f]).alias(f))
-    return parts.select(*cols)
+        cols.append((lenient_int(f) if f == "age" or f in NUMERIC_TEXT_FIELDS else trim_spaces(f)).alias(f))
+    return rows.select(*cols)
 
 
 def read_census_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -140,6 +140,12 @@ def test_scale_factors(spark):
     assert (row["sf_dataset_size"], row["sf_train_time"], row["sf_difference"]) == (4.0, 2.5, 1.5)
 
 
+def test_nested_cleaning_reads_a_value_once(spark):
+    cleaned = spark.createDataFrame([('"12.7"',)], "s string").select(lenient_int(unquote("s")).alias("n"))
+    assert cleaned.first()["n"] == 12
+    assert cleaned._jdf.queryExecution().analyzed().toString().count("trim(s#") == 1
+
+
 def test_census_line_binding(spark):
     # Invented census lines for the test: a short line, a long one, a quoted value and a CR ending.
     lines = spark.createDataFrame([
