@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,16 @@ def test_exact_tree_is_the_same_for_any_value_ranges(spark, ranges, monkeypatch)
     assert got == _brute_tree(rows, 2, 3, 2)
 
 
+def test_many_small_nodes_are_split_at_once():
+    # Made-up rows: node 0 splits by the second feature, node 1 by the first, node 2 has one class.
+    node = np.array([0, 1, 2, 0, 1, 2, 0, 1])
+    values = np.array([[5, 1], [1, 4], [1, 2], [5, 2], [2, 4], [3, 2], [5, 4], [4, 4]], dtype=float)
+    y = np.array([0, 0, 1, 0, 1, 1, 1, 1])
+    orders = [np.lexsort((values[:, feature], node)) for feature in range(2)]
+    feature, threshold = exact_tree.best_splits(values, y, orders, np.bincount(node))
+    assert feature.tolist() == [1, 0, -1] and threshold[:2].tolist() == [3.0, 1.5]
+
+
 def test_exact_tree_of_no_rows_has_no_nodes(spark):
     assert exact_tree.grow(spark.createDataFrame([], "a double, label int"), ["a"]).nodes.count() == 0
 
