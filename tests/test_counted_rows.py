@@ -1,8 +1,9 @@
 """Trees trained on counted rows against trees trained on the rows themselves."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from canopy.operators import binned_tree, sampling
+from canopy.operators import binned_tree, exact_tree, sampling
 
 COLUMNS = ["a", "b"]
 
@@ -29,3 +30,14 @@ def test_thresholds_of_bins_part_the_same_rows(spark):
         for i, node in enumerate(binned_tree.unbinned(nodes, bins)):
             wrong = (F.col(feature) <= node["threshold"]) != (F.col(f"{feature}_bin") <= i)
             assert bins.transform(rows).where(wrong).count() == 0
+
+
+def test_counted_rows_give_the_same_exact_tree(spark):
+    rows = table(spark).withColumn("copies", F.col("id") % 4 + 1)
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    for local_rows in (0, 100, 1000):
+        trees = [
+            exact_tree.grow(data, COLUMNS, max_depth=4, local_rows=local_rows, copies=copies).nodes.toPandas().sort_values("node_id", ignore_index=True)
+            for data, copies in ((repeated, None), (rows, "copies"))
+        ]
+        pd.testing.assert_frame_equal(*trees)
